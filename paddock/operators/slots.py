@@ -1,0 +1,46 @@
+"""Repeating groups stored as numbered text columns, such as `chokyo1_basho` to `chokyo3_basho`."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Slots:
+    """The columns `{stem}{number}_{field}`, for the numbers 1 to `count`."""
+
+    stem: str
+    count: int
+    fields: Sequence[str]
+
+    @property
+    def numbers(self) -> range:
+        return range(1, self.count + 1)
+
+    @property
+    def columns(self) -> list[str]:
+        return [f"{self.stem}{number}_{field}" for number in self.numbers for field in self.fields]
+
+    def across(self, field: str) -> list[str]:
+        """The field's column in each slot."""
+        return [f"{self.stem}{number}_{field}" for number in self.numbers]
+
+    def pick(self, rows: DataFrame, field: str, value: str, prefix: str) -> DataFrame:
+        """Add `slot`, the first whose `field` equals `value`, and its fields as `{prefix}_{field}`.
+
+        The slot is taken whole: its nulls do not fall through to a later slot. Without a match all are null.
+        """
+        matches = (F.when(F.col(name) == value, n) for n, name in zip(self.numbers, self.across(field)))
+        return self._with_fields(rows.withColumn("slot", F.coalesce(*matches)), prefix)
+
+    def unpivot(self, rows: DataFrame, prefix: str) -> DataFrame:
+        """Give each slot a row of its own, with `slot` and `{prefix}_{field}`, in a single scan."""
+        numbers = F.explode(F.lit(list(self.numbers)))
+        return self._with_fields(rows.withColumn("slot", numbers), prefix)
+
+    def _with_fields(self, rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.withColumns(
+            {f"{prefix}_{name}": F.expr(f"elt(slot, {', '.join(self.across(name))})") for name in self.fields}
+        )
