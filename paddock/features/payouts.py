@@ -14,7 +14,7 @@ from paddock.features.runs import entries, with_race_result, with_result
 from paddock.functions.keys import RUNNER
 from paddock.functions.labels import Columns, any_of, first_match
 from paddock.functions.parsing import integer
-from paddock.operators.slots import Slots
+from paddock.functions.slots import Slots
 from paddock.sources.feeds import Feeds, Source
 from paddock.sources.schemas import PLACE_SLOTS, WIN_SLOTS
 

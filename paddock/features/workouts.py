@@ -54,13 +54,16 @@ class Workout:
     def wood(self) -> Column:
         return any_of(self.at(place, course) for place, course in WOOD_COURSES.items())
 
-    def parsed(self) -> Columns:
-        """The date and the times as typed columns, so that each text is parsed once however often it is used."""
-        times = {self.name(f"seconds{mark}"): decimal(self.name(f"{mark}f")) for mark in MARKS}
-        return {self.name("date"): date(self.name("nengappi")), **times}
+    def loaded_from(self, fields: Mapping[str, str]) -> Columns:
+        """The workout's columns, given each field's source, with the date and times parsed once for all uses."""
+        return {
+            **{self.name(field): F.expr(source) for field, source in fields.items()},
+            **{self.name(f"seconds{mark}"): decimal(fields[f"{mark}f"]) for mark in MARKS},
+            self.name("date"): date(fields["nengappi"]),
+        }
 
     def seconds(self, mark: int) -> Column:
-        """The number in a time field as delivered, before any realignment; needs `parsed`."""
+        """The number in a time field as delivered, before any realignment."""
         return self[f"seconds{mark}"]
 
     def rider_kind(self) -> Column:
@@ -122,23 +125,32 @@ MAIN_ALIGNMENT = Alignment(hill={6: 6, 4: 5, 3: 4, 1: 1}, pool={6: 6}, hill_at_p
 SLOT_ALIGNMENT = Alignment(hill={5: 5, 4: 4, 3: 4, 1: 1}, pool={}, hill_at_pool={3: 4})
 
 
+def main_workout_inputs() -> Columns:
+    """`slot`, the first flagged one, and its fields as the `Workout()`. Without a flag all are null."""
+    slot = WORKOUT_SLOTS.first_with("flag", "1")
+    return {"slot": F.expr(slot), **Workout().loaded_from(WORKOUT_SLOTS.fields_at(slot))}
+
+
 def with_main_workout(runners: DataFrame) -> DataFrame:
-    """Add `slot`, the first flagged one, and make it the `Workout()`. Without a flag its fields are null."""
-    return WORKOUT_SLOTS.pick(runners, "flag", "1", "workout").withColumns(Workout().parsed())
+    return runners.withColumns(main_workout_inputs())
 
 
 def each_workout(runners: DataFrame) -> DataFrame:
-    """Three rows per entry, one for each `slot` as the `Workout()`, filled or not."""
-    return WORKOUT_SLOTS.unpivot(runners, "workout").withColumns(Workout().parsed())
+    """Three rows per entry from a single scan, one for each `slot` as the `Workout()`, filled or not."""
+    slots = runners.withColumn("slot", F.explode(F.lit(list(WORKOUT_SLOTS.numbers))))
+    return slots.withColumns(Workout().loaded_from(WORKOUT_SLOTS.fields_at("slot")))
 
 
-def slot_workouts() -> dict[int, Workout]:
+def _slot_workouts() -> dict[int, Workout]:
     return {slot: Workout(f"chokyo{slot}") for slot in WORKOUT_SLOTS.numbers}
 
 
-def with_parsed_slots(runners: DataFrame) -> DataFrame:
-    parsed = (workout.parsed() for workout in slot_workouts().values())
-    return runners.withColumns({name: column for columns in parsed for name, column in columns.items()})
+def wide_slot_inputs() -> Columns:
+    """The parsed date and times of each of the three slots."""
+    columns = {}
+    for workout in _slot_workouts().values():
+        columns |= workout.loaded_from({field: workout.name(field) for field in WORKOUT_SLOTS.fields})
+    return columns
 
 
 def _prefixed(prefix: str, columns: Columns) -> Columns:
@@ -182,7 +194,7 @@ def _main_times(workout: Workout) -> Columns:
 
 
 def main_workout_columns() -> Columns:
-    """The `chokyo_` columns that describe the main workout; needs `with_main_workout`."""
+    """The `chokyo_` columns that describe the main workout; needs `main_workout_inputs`."""
     workout = Workout()
     day = workout["date"]
     weekday = F.substring(F.lit(WEEKDAYS), F.dayofweek(day), 1)
@@ -198,12 +210,12 @@ def main_workout_columns() -> Columns:
 
 
 def wide_slot_columns(corrected: bool = False) -> Columns:
-    """The three slots normalised in place; needs `with_parsed_slots`.
+    """The three slots normalised in place; needs `wide_slot_inputs`.
 
     Unless `corrected`, slot 1 labels the effort 直強目 as 強め, where every other slot gives 直強め.
     """
     columns = {}
-    for slot, workout in slot_workouts().items():
+    for slot, workout in _slot_workouts().items():
         efforts = codes.EFFORT | ({"直強目": "強め"} if slot == 1 and not corrected else {})
         normalised = _described(workout, efforts) | _slot_times(workout) | {"1f": workout["1f"]}
         columns |= _prefixed(workout.prefix, normalised)
@@ -261,5 +273,5 @@ def wide_workout_slots(spark: SparkSession, source: Source) -> DataFrame:
     fields = ["nengappi_date", "course_kubun", "hanro_pool_kaisu_int", *_FLOATS, *_LABELS]
     columns = wide_slot_columns()
     names = [f"chokyo{slot}_{field}" for slot in WORKOUT_SLOTS.numbers for field in fields]
-    runners = with_parsed_slots(Feeds(spark, source)["race_entries"])
+    runners = Feeds(spark, source)["race_entries"].withColumns(wide_slot_inputs())
     return runners.select(RUNNER, *named({name: columns[name] for name in names}))

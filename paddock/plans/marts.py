@@ -4,7 +4,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,10 @@ class Mart:
         day = self.day() if self.day else None
         return Table(spark, f"{target_dir}/{self.name}", self.layout, day, self.description)
 
+    def stored(self, spark: SparkSession, target_dir: str) -> DataFrame:
+        """The rows of the last build; raises `FileNotFoundError` if there has been none."""
+        return Table(spark, f"{target_dir}/{self.name}").read()
+
 
 def _post_day() -> Column:
     return F.col("hasso_date").cast("date")
@@ -61,6 +65,14 @@ SCORECARD = Mart(
 MARTS = (SCHEDULE, RACES, RUNNERS, WORKOUTS, FINISHERS, SCORECARD)
 
 
+def register_views(spark: SparkSession, target_dir: str) -> None:
+    """Make the tables built so far available to `spark.sql` by name, as they are stored now."""
+    for mart in MARTS:
+        table = mart.table(spark, target_dir)
+        if table.exists():
+            table.read().createOrReplaceTempView(mart.name)
+
+
 @dataclass(frozen=True)
 class Build:
     """One run of the table builds.

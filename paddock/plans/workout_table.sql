@@ -9,5 +9,6 @@ FROM runner JOIN (
         workout_date AS chokyo_nengappi_date, if(hill, '坂路', 'コース') AS chokyo_course_kubun,
         lane AS chokyo_ichidori_label, effort AS chokyo_ashiiro_label,
         if(slot = 3 AND yajirushi = '1', NULL, trend[-2]) AS chokyo_yajirushi_label
-    FROM $query(features/slot_times) WHERE nengappi != ''
+    FROM (SELECT * REPLACE (if(pool, NULL, "1f") AS "1f") FROM $query(features/slot_times))
+    WHERE nengappi != ''
 ) s USING (race_code_uma)

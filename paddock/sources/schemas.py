@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampType
 
-from paddock.operators.slots import Slots
+from paddock.functions.slots import Slots
 
 WORKOUT_SLOTS = Slots(
     "chokyo",

@@ -30,6 +30,10 @@ from paddock.sources.files import Folder
 DAY = "day"
 NO_DAY = "none"
 
+# Parquet allocates a buffer of this size for every page it compresses or expands. At Spark's default of
+# 64 kB that is most of the cost of a small day in a table with hundreds of columns.
+_PARQUET_OPTIONS = {"io.file.buffer.size": "4096"}
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -136,7 +140,7 @@ class Table:
         if not paths:
             return empty_frame(self.spark, schema)
         with many_folder_settings(self.spark):
-            return self.spark.read.schema(schema).parquet(*paths)
+            return self.spark.read.options(**_PARQUET_OPTIONS).schema(schema).parquet(*paths)
 
     def create_if_absent(self) -> None:
         if not self.exists():
@@ -192,7 +196,7 @@ class Table:
         if partitioned:
             rows = conform(rows, StructType([*schema, StructField(DAY, StringType())]), self.path)
             with many_folder_settings(rows.sparkSession):
-                rows.write.partitionBy(DAY).parquet(f"{self.path}/{name}")
+                rows.write.options(**_PARQUET_OPTIONS).partitionBy(DAY).parquet(f"{self.path}/{name}")
             written = [f"{name}/{day}" for day in Folder(self.spark, f"{self.path}/{name}").names()]
         else:
             conform(rows, schema, self.path).write.parquet(f"{self.path}/{name}")

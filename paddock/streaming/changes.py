@@ -24,9 +24,9 @@ def _monthly_table(spark: SparkSession, path: str, columns: str, time: str, desc
     return Table(spark, path, StructType.fromDDL(columns), F.trunc(utc_day(time), "month"), description)
 
 
-def _events_table(spark: SparkSession, folder: str) -> Table:
+def _events_table(spark: SparkSession, path: str) -> Table:
     description = "Completed jobs that wrote a watched feed, once each."
-    return _monthly_table(spark, f"{folder}/change_events", EVENT_COLUMNS, "logged_at", description)
+    return _monthly_table(spark, path, EVENT_COLUMNS, "logged_at", description)
 
 
 def _append_unseen(table: Table, events: DataFrame) -> list[str]:
@@ -46,7 +46,7 @@ def stream_change_events(
 ) -> DataFrame:
     """Append each completed job that wrote a watched table to a stored table, once, and return that table."""
     folder = target_dir or work_folder(spark, "change-events")
-    events = _events_table(spark, folder)
+    events = _events_table(spark, f"{folder}/change_events")
 
     def on_batch(job_log: DataFrame, number: int) -> None:
         _append_unseen(events, watch.events(job_log))
@@ -69,7 +69,7 @@ def stream_refresh_bursts(
     months. Joining those across midnight reads at most one row per quiet period, however busy the log is.
     """
     folder = target_dir or work_folder(spark, "refresh-bursts")
-    events = _events_table(spark, folder)
+    events = _events_table(spark, f"{folder}/burst_events")
     daily = _monthly_table(spark, f"{folder}/daily_bursts", BURST_COLUMNS, "first_at", "Bursts cut at midnight UTC.")
     description = "Bursts of writes to the watched feeds."
     bursts = Table(spark, f"{folder}/refresh_bursts", StructType.fromDDL(BURST_COLUMNS), description=description)
