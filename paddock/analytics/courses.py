@@ -69,8 +69,9 @@ def speed_figures(spark: SparkSession, source: Source) -> DataFrame:
     runs = timed_runs(Feeds(spark, source)).select(RUNNER, HORSE, "race_day", "time_tenths", *conditions)
     runs = materialize(runs, "timed-runs")
     pars = value_distribution(runs, conditions, "time_tenths").where("smaller = 0")
-    rated = lookup(runs, pars.selectExpr(*conditions, "median AS par_tenths", "total AS par_runs"), conditions)
-    rated = rated.withColumn("figure", F.expr("100 * par_tenths / time_tenths"))
+    # Stored, the few pars have a known size and are broadcast without the runs being shuffled first.
+    pars = materialize(pars.selectExpr(*conditions, "median AS par_tenths", "total AS par_runs"), "pars")
+    rated = lookup(runs, pars, conditions).withColumn("figure", F.expr("100 * par_tenths / time_tenths"))
     bests = daily_history(
         rated,
         [HORSE],

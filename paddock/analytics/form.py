@@ -10,6 +10,7 @@ from paddock.functions.labels import Columns, named
 from paddock.operators.history import asof_join, daily_history, earlier
 from paddock.operators.joins import lookup
 from paddock.operators.sequences import with_previous, with_running_total
+from paddock.session import materialize
 from paddock.sources.feeds import Feeds, Source
 
 FORM_DAYS = 365
@@ -30,6 +31,7 @@ def trainer_rider_form(spark: SparkSession, source: Source) -> DataFrame:
         .dropna(subset=["race_day", TRAINER])
     )
     daily = _with_finish(runners, feeds).groupBy(TRAINER, "rider", "race_day").agg(*named(record()))
+    daily = materialize(daily, "daily-form")
     measures = list(record())
 
     def form(prefix: str, keys: list[str]) -> DataFrame:
@@ -133,6 +135,7 @@ def horse_stable_history(spark: SparkSession, source: Source) -> DataFrame:
 def race_strength_next_out(spark: SparkSession, source: Source) -> DataFrame:
     """Judge each race by how its finishers did the next time they finished."""
     runs = finishers(Feeds(spark, source)).select(RUNNER, RACE, HORSE, "race_day", "finish").dropna()
+    runs = materialize(runs, "finishes")
     return (
         asof_join(runs, runs, [HORSE], "race_day", [RUNNER, "finish"], "next", forward=True)
         .groupBy(RACE)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paddock.features import partner, tips
 from paddock.features.payouts import BETS, STAKE, with_matched_payouts
 from paddock.features.previous import with_previous_entry
-from paddock.features.runs import entries, finishers, only_finishers, record, with_card
+from paddock.features.runs import entries, finishers, only_finishers, record, with_card, with_result
 from paddock.features.workouts import Workout, with_main_workout
 from paddock.functions import codes
 from paddock.functions.keys import HORSE, RACE, RUNNER
@@ -38,10 +38,10 @@ def tip_mark_returns(spark: SparkSession, source: Source) -> DataFrame:
     """Back-test the tip marks per year. Marks are given before the race, so a non-finisher's goes to nobody."""
     feeds = Feeds(spark, source)
     return (
-        tips.marked_entries(feeds)
+        with_result(entries(feeds), feeds)
+        .transform(tips.with_marks, feeds)
+        .where("finish >= 1 AND race_day IS NOT NULL")
         .transform(with_matched_payouts, feeds)
-        .transform(only_finishers, feeds)
-        .where("race_day IS NOT NULL")
         .groupBy(F.year("race_day").cast("long").alias("year"), _or_not_applicable(F.col(tips.MARK)).alias("mark"))
         .agg(F.count_distinct(RACE).alias("races"), *record_and_returns())
     )

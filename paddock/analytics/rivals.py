@@ -61,6 +61,7 @@ def partner_groups(spark: SparkSession, source: Source) -> DataFrame:
     links = materialize(undirected(known_pairs), "partner-links")
     members = connected_components(links)
     groups = members.groupBy("component").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"))
+    groups = materialize(groups, "partner-groups")
     partners = link_ends(links).groupBy("node").agg(F.count("*").alias("partners"))
     return (
         names.join(lookup(members, groups, ["component"]), "node", "left")

@@ -50,13 +50,14 @@ def scorecard_backfill(spark: SparkSession, source: Source) -> DataFrame:
         *named(record()), F.sum("matched_win").alias("win_payout")
     )
     yearly = materialize(yearly, "yearly-scorecard")
+    years_raced = yearly.agg(F.collect_set("year")).scalar()
     past = [F.expr(f"sum(if(year < as_of_year, {name}, 0)) AS {name}") for name in (*record(), "win_payout")]
     following = [
         F.expr(f"sum(if(year = as_of_year, {name}, 0)) AS next_{name}") for name in ("starts", "wins", "win_payout")
     ]
     return (
         yearly.withColumn("as_of_year", F.expr(f"explode(sequence(year, year + {scorecard.YEARS}))"))
-        .join(yearly.selectExpr("year AS as_of_year").distinct(), "as_of_year", "left_semi")
+        .where(F.array_contains(years_raced, F.col("as_of_year")))
         .groupBy("as_of_year", *scorecard.GROUP)
         .agg(*past, *following)
         .where("starts > 0")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paddock.features.runs import entries, with_card
 from paddock.features.workouts import Workout, with_main_workout
 from paddock.functions import codes
-from paddock.functions.keys import RUNNER, race_of
+from paddock.functions.keys import RACE, RUNNER, race_of
 from paddock.functions.labels import Columns, any_of, decode, first_match, named, yes_or_null
 from paddock.functions.parsing import integer
 from paddock.operators.history import asof_join
@@ -52,17 +52,14 @@ def partner_races(feeds: Feeds) -> DataFrame:
 
     The feed knows partners by name only, so horses that share a name are not told apart.
     """
-    runners = with_card(entries(feeds), feeds)
-    askers = runners.select(
-        RUNNER,
-        "kaisai_nengappi",
-        partner_name().alias("bamei"),
-        F.zeroifnull(decode("race_class", codes.CLASS_LEVEL)).alias("own_level"),
-        F.col(NOTE).contains(AHEAD).alias("was_ahead"),
-    ).where("bamei IS NOT NULL")
-    matched = asof_join(askers, runners, ["bamei"], "kaisai_nengappi", [RUNNER, "race_class"], "partner")
-
-    levels_up = decode("partner.race_class", codes.CLASS_LEVEL) - F.col("own_level")
+    day, was_ahead = "kaisai_nengappi", F.col(NOTE).contains(AHEAD).alias("was_ahead")
+    askers = feeds["race_entries"].select(RUNNER, day, partner_name().alias("bamei"), was_ahead)
+    history = with_card(entries(feeds), feeds)
+    matched = asof_join(askers.dropna(subset="bamei"), history, ["bamei"], day, [RUNNER, "race_class"], "partner")
+    matched = with_card(matched.withColumn(RACE, race_of()), feeds)
+
+    own_level = F.zeroifnull(decode("race_class", codes.CLASS_LEVEL))
+    levels_up = decode("partner.race_class", codes.CLASS_LEVEL) - own_level
     columns = {
         "bamei": F.col("bamei"),
         "race_code_uma": F.col(f"partner.{RUNNER}"),

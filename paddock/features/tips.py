@@ -84,8 +84,8 @@ def with_workout_points(runners: DataFrame, corrected: bool = False) -> DataFram
     )
 
 
-def marked_entries(feeds: Feeds, corrected: bool = False) -> DataFrame:
-    """All entries with their forecast, workout points and tip mark. Tied runners share a mark."""
+def with_marks(runners: DataFrame, feeds: Feeds, corrected: bool = False) -> DataFrame:
+    """Add the forecast, workout points and tip mark to the runners of whole races. Ties share a mark."""
     rank, odds = F.col(FORECAST_RANK), F.col(FORECAST_ODDS)
     band = first_match(
         [
@@ -98,8 +98,7 @@ def marked_entries(feeds: Feeds, corrected: bool = False) -> DataFrame:
     standing = f"concat({BAND}, '/', {BAND_RANK})"
     standings = [f"{band_name}/{place}" for band_name, place in MARKS.values()]
     return (
-        entries(feeds)
-        .transform(with_forecast, feeds)
+        with_forecast(runners, feeds)
         .transform(with_workout_points, corrected)
         .withColumn(BAND, band)
         .withColumn(BAND_RANK, F.rank().over(best_first).cast("long"))
@@ -120,9 +119,11 @@ def workout_cohort_ranks(spark: SparkSession, source: Source) -> DataFrame:
 
 def tip_marks(spark: SparkSession, source: Source) -> DataFrame:
     """Award the six tip marks in each race from workout points and forecast popularity."""
-    return marked_entries(Feeds(spark, source)).select(RUNNER, *MARK_COLUMNS)
+    feeds = Feeds(spark, source)
+    return with_marks(entries(feeds), feeds).select(RUNNER, *MARK_COLUMNS)
 
 
 def tip_marks_corrected(spark: SparkSession, source: Source) -> DataFrame:
     """Award the tip marks with only real times competing, over the true four furlongs on the hill."""
-    return marked_entries(Feeds(spark, source), corrected=True).select(RUNNER, *MARK_COLUMNS)
+    feeds = Feeds(spark, source)
+    return with_marks(entries(feeds), feeds, corrected=True).select(RUNNER, *MARK_COLUMNS)

@@ -5,7 +5,7 @@ The feed has one set of time fields for all courses. On the hill they are shifte
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,10 @@ WEEKDAYS = "日月火水木金土"
 # The furlong marks that have a time field. There is none for the last two furlongs.
 MARKS = (8, 7, 6, 5, 4, 3, 1)
 
+# The footing decides what the time fields mean. Some rows name both the hill and the pool.
+ON_TRACK, ON_HILL, IN_POOL = 0, 1, 2
+HILL_AT_POOL = ON_HILL + IN_POOL
+
 
 class Workout:
     """Expressions over the workout in the columns `{prefix}_{field}`."""
@@ -56,7 +60,9 @@ class Workout:
 
     def loaded_from(self, fields: Mapping[str, str]) -> Columns:
         """The workout's columns, given each field's source, with the date and times parsed once for all uses."""
+        hill, pool = f"{fields['course']} = '{HILL}'", f"{fields['basho']} = '{POOL}'"
         return {
+            self.name("footing"): F.expr(f"if({hill}, {ON_HILL}, 0) | if({pool}, {IN_POOL}, 0)"),
             **{self.name(field): F.expr(source) for field, source in fields.items()},
             **{self.name(f"seconds{mark}"): decimal(fields[f"{mark}f"]) for mark in MARKS},
             self.name("date"): date(fields["nengappi"]),
@@ -66,6 +72,14 @@ class Workout:
         """The number in a time field as delivered, before any realignment."""
         return self[f"seconds{mark}"]
 
+    def by_footing(self, values: Mapping[int, Column]) -> Column:
+        """The value given for the workout's footing; null for the other footings."""
+        return first_match((self._is_on[footing], value) for footing, value in values.items())
+
+    @cached_property
+    def _is_on(self) -> dict[int, Column]:
+        return {footing: self["footing"] == footing for footing in (ON_TRACK, ON_HILL, IN_POOL, HILL_AT_POOL)}
+
     def rider_kind(self) -> Column:
         rider = self["kijosha"]
         return F.when(~rider.isin(*STABLE_ROLES), JOCKEY).otherwise(rider)
@@ -93,36 +107,14 @@ class Workout:
         return {4: seconds(5) - seconds(4), 3: seconds(4) - seconds(3), 2: seconds(3) - seconds(1), 1: seconds(1)}
 
 
-@dataclass(frozen=True)
-class Alignment:
-    """For the special courses, the field that each reported mark is read from. Other marks are null there."""
-
-    hill: Mapping[int, int]
-    pool: Mapping[int, int]
-    hill_at_pool: Mapping[int, int]
-
-    def columns(self, workout: Workout) -> Columns:
-        """`Nf` as text and `Nf_float` for every mark N."""
-        courses = [
-            (workout.hill & workout.pool, self.hill_at_pool),
-            (workout.pool, self.pool),
-            (workout.hill, self.hill),
-        ]
-
-        def aligned(mark: int, fields: Mapping[int, Column]) -> Column:
-            return first_match(((on, fields.get(source.get(mark))) for on, source in courses), fields[mark])
-
-        texts = {mark: workout[f"{mark}f"] for mark in MARKS}
-        numbers = {mark: workout.seconds(mark) for mark in MARKS}
-        return {
-            **{f"{mark}f": aligned(mark, texts) for mark in MARKS},
-            **{f"{mark}f_float": aligned(mark, numbers) for mark in MARKS},
-        }
+Alignment = Mapping[int, Mapping[int, int]]
+"""Per footing, the field that each reported mark is read from. The other marks are null there."""
 
+_AS_CLOCKED = {mark: mark for mark in MARKS}
 
 # The main workout undoes the hill's shift. The slots leave it, apart from the three-furlong time.
-MAIN_ALIGNMENT = Alignment(hill={6: 6, 4: 5, 3: 4, 1: 1}, pool={6: 6}, hill_at_pool={6: 6})
-SLOT_ALIGNMENT = Alignment(hill={5: 5, 4: 4, 3: 4, 1: 1}, pool={}, hill_at_pool={3: 4})
+MAIN_ALIGNMENT = {ON_TRACK: _AS_CLOCKED, ON_HILL: {6: 6, 4: 5, 3: 4, 1: 1}, IN_POOL: {6: 6}, HILL_AT_POOL: {6: 6}}
+SLOT_ALIGNMENT = {ON_TRACK: _AS_CLOCKED, ON_HILL: {5: 5, 4: 4, 3: 4, 1: 1}, IN_POOL: {}, HILL_AT_POOL: {3: 4}}
 
 
 def main_workout_inputs() -> Columns:
@@ -170,26 +162,34 @@ def _described(workout: Workout, efforts: Mapping[str, str] = codes.EFFORT) -> C
     }
 
 
+def _aligned(workout: Workout, alignment: Alignment) -> Columns:
+    """`Nf` as text and `Nf_float` for every mark N."""
+    columns = {}
+    for mark in MARKS:
+        sources = {footing: fields[mark] for footing, fields in alignment.items() if mark in fields}
+        columns[f"{mark}f"] = workout.by_footing({on: workout[f"{field}f"] for on, field in sources.items()})
+        columns[f"{mark}f_float"] = workout.by_footing({on: workout.seconds(field) for on, field in sources.items()})
+    return columns
+
+
 def _slot_times(workout: Workout) -> Columns:
-    two_furlongs = first_match(
-        [(workout.pool, None), (workout.hill, workout.at_even_pace(5, 4))], workout.at_even_pace(4, 3)
-    )
-    return {**SLOT_ALIGNMENT.columns(workout), "2f_float": F.round(two_furlongs, 1)}
+    two_furlongs = workout.by_footing({ON_TRACK: workout.at_even_pace(4, 3), ON_HILL: workout.at_even_pace(5, 4)})
+    return {**_aligned(workout, SLOT_ALIGNMENT), "2f_float": F.round(two_furlongs, 1)}
 
 
 def _main_times(workout: Workout) -> Columns:
     """The realigned times and the lap from each mark to the next, rounded only after the arithmetic."""
 
-    def by_course(on_hill: Column | None, elsewhere: Column) -> Column:
-        return F.round(first_match([(workout.pool, None), (workout.hill, on_hill)], elsewhere), 1)
+    def rounded(on_track: Column, on_hill: Column | None) -> Column:
+        return F.round(workout.by_footing({ON_TRACK: on_track, ON_HILL: on_hill}), 1)
 
     splits = {mark: workout.seconds(mark) for mark in MARKS} | {2: workout.at_even_pace(4, 3)}
     hill_laps = workout.hill_laps()
     return {
-        **MAIN_ALIGNMENT.columns(workout),
+        **_aligned(workout, MAIN_ALIGNMENT),
         "1f": workout["1f"],
-        "2f_float": by_course(workout.seconds(3), splits[2]),
-        **{f"lap_{n}f": by_course(hill_laps.get(n), splits[n] - splits[n - 1]) for n in range(8, 1, -1)},
+        "2f_float": rounded(splits[2], workout.seconds(3)),
+        **{f"lap_{n}f": rounded(splits[n] - splits[n - 1], hill_laps.get(n)) for n in range(8, 1, -1)},
     }
 
 

@@ -17,21 +17,23 @@ def today_in_tokyo() -> dt.date:
     return dt.datetime.now(TOKYO).date()
 
 
+def _epoch_at(utc_offset_hours: int) -> Column:
+    """What a clock that many hours east of UTC showed when Unix time began."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 {utc_offset_hours:02}:00:00'")
+
+
 def wall_clock(instant: Column, utc_offset_hours: int = TOKYO_HOURS) -> Column:
     """What a clock at the offset showed at the instant, as `yyyy-MM-dd HH:mm:ss`.
 
     Zoneless arithmetic is used because `date_format` would pass through the session's zone and move
     times that fall into one of its daylight-saving gaps.
     """
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    elapsed = F.make_dt_interval(hours=F.lit(utc_offset_hours), secs=F.unix_seconds(instant))
-    return (epoch + elapsed).cast("string")
+    return (_epoch_at(utc_offset_hours) + F.make_dt_interval(secs=F.unix_seconds(instant))).cast("string")
 
 
 def tokyo_instant(wall_time: Column) -> Column:
-    """The instant at which a Tokyo clock shows the zoneless time."""
-    parts = (F.year, F.month, F.dayofmonth, F.hour, F.minute, F.second)
-    return F.make_timestamp(*(part(wall_time) for part in parts), F.lit(f"+{TOKYO_HOURS:02}:00"))
+    """The instant, to the second, at which a Tokyo clock shows the zoneless time."""
+    return F.timestamp_seconds((wall_time - _epoch_at(TOKYO_HOURS)).cast("long"))
 
 
 def day_text(day: Column) -> Column:

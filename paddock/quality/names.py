@@ -1,11 +1,12 @@
 """Horse names that do not identify one horse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.features.partner import partner_name
 from paddock.functions.keys import HORSE
 from paddock.functions.parsing import is_filled
+from paddock.session import materialize
 from paddock.sources.feeds import Feeds, Source
 
 
@@ -22,19 +23,21 @@ def shared_horse_names(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("bamei", HORSE)
         .agg(F.count("*").alias("entries"), F.min("kaisai_nengappi").alias("since"))
     )
+    bearers = materialize(bearers, "name-bearers")
     shared = (
-        bearers.groupBy("bamei")
-        .agg(
-            F.count("*").alias("horses"),
-            F.array_join(F.sort_array(F.collect_list(HORSE)), ",").alias("horse_ids"),
-            F.sum("entries").alias("entries"),
-            F.get(F.sort_array(F.collect_list("since")), 1).alias("shared_from"),
-        )
-        .where("horses > 1")
+        bearers.withColumn("arrival", F.row_number().over(Window.partitionBy("bamei").orderBy("since")))
+        .where("arrival = 2")
+        .selectExpr("bamei", "since AS shared_from")
     )
     notes = entries.groupBy(partner_name().alias("bamei"), "kaisai_nengappi").count()
-    return (
+    ambiguity = (
         shared.join(notes, "bamei", "left")
-        .groupBy(*shared.columns)
+        .groupBy("bamei", "shared_from")
         .agg(F.expr("sum(if(kaisai_nengappi > shared_from, count, 0)) AS ambiguous_notes"))
     )
+    users = bearers.groupBy("bamei").agg(
+        F.count("*").alias("horses"),
+        F.array_join(F.sort_array(F.collect_list(HORSE)), ",").alias("horse_ids"),
+        F.sum("entries").alias("entries"),
+    )
+    return users.where("horses > 1").join(ambiguity, "bamei")

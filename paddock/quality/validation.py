@@ -9,7 +9,7 @@ from paddock.functions.keys import HORSE, ODDS_RUNNER, RACE, RACE_WIDTH, RUNNER
 from paddock.operators.joins import lookup
 from paddock.operators.merge import stack
 from paddock.quality import rules
-from paddock.session import side_by_side, work_folder
+from paddock.session import materialize, side_by_side, work_folder
 from paddock.sources.feeds import Feeds, Source
 from paddock.sources.schemas import FEEDS, key_of
 from paddock.sources.tables import Table
@@ -33,29 +33,34 @@ LINK_RULES = (
     ("live_odds", "no_entry", ODDS_RUNNER, "race_entries"),
 )
 
-# Feeds that should hold one row per key, although nothing upstream enforces it.
-SINGLE_ROW_FEEDS = ("forecast_odds",)
+# Keys that should be unique, although nothing upstream enforces it: the feed, the rule and the key.
+UNIQUE_RULES = (("forecast_odds", "repeated_key", ODDS_RUNNER),)
 
 
-def _dangling(feeds: Feeds, feed: str, link: str, parent: str) -> DataFrame:
-    """The rows whose link is missing in `parent`. Only the links are compared; whole rows are fetched after."""
-    rows = feeds[feed].withColumn("link", F.expr(link)).where("link IS NOT NULL")
-    known = feeds[parent].select(F.col(key_of(parent)).alias("link"))
-    missing = rows.select("link").distinct().join(known, "link", "left_anti")
-    return lookup(rows, missing, ["link"], "left_semi").drop("link")
-
-
-def _repeated(feeds: Feeds, feed: str) -> DataFrame:
-    key = key_of(feed)
-    repeated_keys = feeds[feed].groupBy(key).count().where("count > 1").select(key)
-    return lookup(feeds[feed], repeated_keys, [key], "left_semi")
+def _bad_values(feeds: Feeds) -> DataFrame:
+    """Each `value` that a `feed` links to in vain or repeats, with the `rule`. Only single columns are read."""
+    found = []
+    for feed, rule, link, parent in LINK_RULES:
+        values = feeds[feed].selectExpr(f"{link} AS value").dropna().distinct()
+        known = feeds[parent].selectExpr(f"{key_of(parent)} AS value")
+        found.append((feed, rule, values.join(known, "value", "left_anti")))
+    for feed, rule, key in UNIQUE_RULES:
+        found.append((feed, rule, feeds[feed].groupBy(F.col(key).alias("value")).count().where("count > 1")))
+    return stack(values.selectExpr(f"'{feed}' AS feed", f"'{rule}' AS rule", "value") for feed, rule, values in found)
 
 
 def offending_rows(feeds: Feeds) -> dict[str, DataFrame]:
-    """Per feed, its whole rows once for each `rule` that they break."""
+    """Per feed, its whole rows once for each `rule` that they break.
+
+    The bad values are stored first. Spark then knows how few they usually are, and fetches their rows
+    without shuffling the wide feeds.
+    """
     found = [(rule.feed, rule.name, feeds[rule.feed].where(rule.is_broken())) for rule in ROW_RULES]
-    found += [(feed, name, _dangling(feeds, feed, link, parent)) for feed, name, link, parent in LINK_RULES]
-    found += [(feed, "repeated_key", _repeated(feeds, feed)) for feed in SINGLE_ROW_FEEDS]
+    bad_values = materialize(_bad_values(feeds).hint("rebalance"), "bad-values")
+    for feed, rule, value, *_ in (*LINK_RULES, *UNIQUE_RULES):
+        values = bad_values.where((F.col("feed") == feed) & (F.col("rule") == rule)).select("value")
+        rows = lookup(feeds[feed].withColumn("value", F.expr(value)), values, ["value"], "left_semi")
+        found.append((feed, rule, rows.drop("value")))
     by_feed = {}
     for feed, name, rows in found:
         by_feed.setdefault(feed, []).append(rows.withColumn("rule", F.lit(name)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from paddock.functions.fingerprints import differing_columns
 from paddock.functions.keys import RUNNER
 from paddock.functions.labels import first_match
+from paddock.session import materialize
 from paddock.sources.feeds import Feeds, Source, winning_updates
 from paddock.sources.schemas import AUDIT_STAMPS
 
@@ -16,13 +17,16 @@ def detect_changed_entries(spark: SparkSession, source: Source) -> DataFrame:
     stored, updates = feeds["race_entries"], feeds["entry_updates"]
     compared = [name for name in stored.columns if name not in (RUNNER, *AUDIT_STAMPS)]
     versions = updates.groupBy(RUNNER).agg(F.count_distinct("update_id").alias("versions"))
-    is_new = F.isnull("is_stored")
+    # Stored, the keys have a known size, and usually pick their entries without a shuffle of the wide feed.
+    versions = materialize(versions, "delivered-keys")
+    held = stored.join(versions, RUNNER, "left_semi").withColumn("is_stored", F.lit(True))
+    is_new, differing = F.isnull("is_stored"), differing_columns("held", "delivered", compared)
     status = first_match([(is_new, "new"), (F.col("changed_columns") == "", "unchanged")], "changed")
     return (
         winning_updates(updates, RUNNER)
-        .join(versions, RUNNER)
         .alias("delivered")
-        .join(stored.withColumn("is_stored", F.lit(True)).alias("stored"), RUNNER, "left")
-        .withColumn("changed_columns", F.when(is_new, "").otherwise(differing_columns("stored", "delivered", compared)))
-        .select(RUNNER, status.alias("status"), "changed_columns", "versions")
+        .join(held.alias("held"), RUNNER, "left")
+        .withColumn("changed_columns", F.when(is_new, "").otherwise(differing))
+        .select(RUNNER, status.alias("status"), "changed_columns")
+        .join(versions, RUNNER)
     )

@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from paddock.functions.keys import RUNNER, race_day_of
 from paddock.functions.labels import first_match
-from paddock.operators.merge import upsert
 from paddock.session import materialize, work_folder
 from paddock.sources.feeds import Feeds, Source, supersedes, winning_updates
 from paddock.sources.schemas import SCHEMAS, UPDATED_FEED, key_of
@@ -45,9 +44,7 @@ class StoredFeed:
             .where(supersedes("held"))
             .withColumn("is_new", F.expr("nvl(held.is_new, true)"))
         )
-        changes = materialize(newer.select(*stored.columns), "feed-changes")
-        days = self.table.days_of(changes)
-        self.table.replace_days(upsert(self.table.read(days), changes, [self.key]), days)
+        self.table.upsert(materialize(newer.select(*stored.columns), "feed-changes"), self.key)
 
 
 def upsert_entry_updates(spark: SparkSession, source: Source, target_dir: str | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paddock.functions.times import day_text
+from paddock.operators.merge import upsert
 from paddock.session import default_settings, empty_frame
 from paddock.sources.files import Folder
 
@@ -47,20 +48,21 @@ def conform(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
     missing = [column for column in schema.names if column.lower() not in present]
     if missing:
         raise SchemaError(f"{name} lacks the column(s) {', '.join(missing)}")
-    return rows.to(schema)
+    # Naming the columns again pins the descriptions, which the optimizer would drop from computed ones.
+    return rows.to(schema).toDF(*schema.names)
 
 
 def many_folder_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Spread the work on day folders over all cores; it depends on their number more than their size."""
-    return default_settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-                spark.sparkContext.defaultParallelism
-            ),
-        },
-    )
+    """Settings for work on many day folders, whose cost follows their number more than their size."""
+    settings = {
+        # Even a small table is written by all cores, not by one task that creates every folder in turn.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        # The folders are listed by one task per core, not one per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        # Every file opened allocates a whole batch for each of its hundreds of columns.
+        "spark.sql.parquet.columnarReaderBatchSize": "512",
+    }
+    return default_settings(spark, settings)
 
 
 @dataclass(frozen=True)
@@ -168,6 +170,11 @@ class Table:
         self.replace_days(combine(self.read(days).unionByName(changes)), days)
         return days
 
+    def upsert(self, changes: DataFrame, key: str) -> None:
+        """Replace or add rows by a key that decides their day."""
+        days = self.days_of(changes)
+        self.replace_days(upsert(self.read(days), changes, [key]), days)
+
     def append(self, rows: DataFrame) -> None:
         self._write(rows, lambda day: True)
 

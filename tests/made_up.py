@@ -185,6 +185,8 @@ class _Messy:
             3: self.tenths(23.6, 26.4),
             1: self.one_of(self.tenths(10.9, 13.4), self.tenths(12.2, 12.5)),
         }
+        if self.sometimes(0.05):
+            times |= {3: "24.4", 1: "12.4"}
         return workout(
             *self.one_of(*COURSES),
             times,

@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from paddock.features.runs import entries
 from paddock.plans import scorecard
 from paddock.plans.marts import RACES, WORKOUTS, Build
 from paddock.plans.races import race_rows, write_races
@@ -73,7 +72,7 @@ def test_previous_starts(spark, messy_dir, tmp_path):
     refresh_previous_start(spark, messy_dir, str(tmp_path))
     assert refresh_previous_start(spark, messy_dir, str(tmp_path)).isEmpty()
     merged, table = Feeds(spark, messy_dir).merged(*UPDATED_FEED), features_table(spark, str(tmp_path))
-    assert_holds(table, previous_start_features(entries(merged), merged).select(*table.read().columns))
+    assert_holds(table, previous_start_features(merged))
 
 
 def test_an_entry_given_to_another_horse_changes_both_careers(spark, feeds_in):
