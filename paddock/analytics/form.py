@@ -54,14 +54,12 @@ def _joined_spells() -> Columns:
     A spell has a record, its most `recent` finishes and its starts `since_win`.
     """
     newest_first = "sort_array(collect_list(if(starts > 0, struct(until, wins, since_win, recent), NULL)), false)"
-    last_win = "nvl(max(if(wins > 0, until, NULL)), '')"
+    from_last_win = f"filter({newest_first}, spell -> spell.until >= max(if(wins > 0, until, '')))"
     return {
         **{name: F.sum(name) for name in record()},
         "until": F.max("until"),
         "recent": F.expr(f"slice(flatten({newest_first}.recent), 1, {RECENT_RUNS})"),
-        "since_win": F.expr(
-            f"aggregate({newest_first}, 0L, (total, spell) -> total + if(spell.until >= {last_win}, spell.since_win, 0))"
-        ),
+        "since_win": F.expr(f"aggregate({from_last_win}, 0L, (total, spell) -> total + spell.since_win)"),
     }
 
 

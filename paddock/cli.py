@@ -47,8 +47,7 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """deliver the new and changed rows of stored tables as CSV files"""
     for name in args.tables:
-        export = EXPORTS[name]
-        delivery = export_changes(export.mart.stored(spark, args.target), export, args.export_dir)
+        delivery = export_changes(spark, EXPORTS[name], args.target, args.export_dir)
         print(f"{name}: {delivery.row_count} row(s) in {delivery.file_count} file(s)")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++) *+\z"
-DATE = r"^[0-9]{8}\z"
+DATE = r"^(?!0000)[0-9]{8}\z"
 CLOCK = r"^(?:[01]?[0-9]|2[0-3])[0-5][0-9]\z"
 RACE_TIME = r"^(?!0000)[0-9]{4}\z"
 OUTER_WHITE_SPACE = r"(?U)^\s+|\s+\z"

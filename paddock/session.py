@@ -73,7 +73,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep `rows` on the executors for the length of the block. A lost part is recomputed from its lineage."""
-    rows.persist()
+    # Let the partitions be sized to the data, which Spark otherwise does not do for a cached result.
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield
     finally:

@@ -103,7 +103,8 @@ class Table:
         self.spark = spark
         self.path = path
         self._schema = schema
-        self._day = None if day is None else day_name(day)
+        self._partitioned = day is not None
+        self._day = day_name(day) if self._partitioned else F.lit(NO_DAY)
         self._description = description
         self._versions = Folder(spark, f"{path}/_versions")
 
@@ -127,12 +128,12 @@ class Table:
     def with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(DAY, self._day)
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or only those of some days. Later changes do not affect the result.
+    def read(self, days: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
+        """The rows of the current or a given version, on all or some days. Later changes do not affect them.
 
         A table with a declared schema is empty until it is first written.
         """
-        version = self.current()
+        version = version or self.current()
         if version is None and self._schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
         schema = StructType.fromJson(version.schema) if version else self._schema
@@ -194,19 +195,19 @@ class Table:
         before = self.current()
         number = before.number + 1 if before else 1
         name = f"{number:08}-{uuid.uuid4().hex[:8]}"
-        partitioned = self._day is not None
-        if partitioned:
+        if self._partitioned:
             # Rebalancing gives a small day one file and splits a large day over many tasks.
             rows = self.with_day(rows).hint("rebalance", DAY).sortWithinPartitions(DAY)
         rows = widen(rows) if widen else rows
-        schema = self._schema or (rows.drop(DAY) if partitioned else rows).schema
-        if partitioned:
+        if self._partitioned:
+            schema = self._schema or rows.drop(DAY).schema
             rows = conform(rows, StructType([*schema, StructField(DAY, StringType())]), self.path)
             with many_folder_settings(rows.sparkSession):
                 rows.write.options(**_PARQUET_OPTIONS).partitionBy(DAY).parquet(f"{self.path}/{name}")
             written = [f"{name}/{day}" for day in Folder(self.spark, f"{self.path}/{name}").names()]
         else:
-            conform(rows, schema, self.path).write.parquet(f"{self.path}/{name}")
+            schema = self._schema or rows.schema
+            conform(rows, schema, self.path).write.options(**_PARQUET_OPTIONS).parquet(f"{self.path}/{name}")
             written = [name]
         kept = [folder for folder in before.folders if keeps_day(_day_of_folder(folder))] if before else []
         self._commit(Version(number, self._description, schema.jsonValue(), kept + written, dict(notes or {})))

@@ -12,7 +12,7 @@ _SHORTHAND = re.compile(r"\$(integer|decimal|date|query)\(([^()]+)\)")
 _READERS = {
     "integer": "try_cast(regexp_extract({0}, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT)",
     "decimal": "try_cast(regexp_extract({0}, '^ *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)) *$', 1) AS DOUBLE)",
-    "date": "try_strptime(regexp_extract({0}, '^[0-9]{{8}}$'), '%Y%m%d')::DATE",
+    "date": "try_strptime(if({0} > '0001', regexp_extract({0}, '^[0-9]{{8}}$'), NULL), '%Y%m%d')::DATE",
 }
 
 

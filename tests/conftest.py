@@ -13,7 +13,7 @@ def spark():
     settings = {
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

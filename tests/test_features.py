@@ -61,7 +61,7 @@ def folder(tmp_path_factory):
             entry(pool, POOL),
             entry(labelled, LABELLED, LABELLED, LABELLED),
             entry(flags, unflagged, {"flag": "1", "nengappi": ""}, {"flag": "1", "kijosha": "見習"}),
-            *(entry(key, workout("美南", "坂", {3: two, 1: one})) for key, (two, one, _) in zip(keys(LAPS, 10), LAP_PATTERNS)),
+            *map(entry, keys(LAPS, 10), [workout("美南", "坂", {3: two, 1: one}) for two, one, _ in LAP_PATTERNS]),
             entry(runner_key(1, race=CONTEST), workout("栗東", "坂", {5: "52.0", 4: "39.0", 1: None})),
             entry(runner_key(2, race=CONTEST), workout("栗東", "坂", {5: "53.0", 4: "38.0", 1: "12.1"})),
             entry(runner_key(3, race=CONTEST), workout("美南", "坂", {5: "54.0", 4: "40.0", 1: "12.1*"})),

@@ -30,7 +30,10 @@ def python_integer(text):
 
 def python_decimal(text):
     digits = (text or "").strip(" ")
-    return float(digits) if re.fullmatch("[+-]?[0-9]+", digits.replace(".", "", 1)) and digits[:2] not in (".+", ".-") else None
+    try:
+        return float(digits) if set(digits) <= set("+-.0123456789") else None
+    except ValueError:
+        return None
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -50,6 +53,7 @@ def test_numbers_are_read_only_from_plain_digits(spark, drawn):
         (parsing.race_time_tenths, {"1345": 945, "0589": 589, "0000": None, "589": None, "1345\n": None}),
         (parsing.trim_white_space, {"　山 田\t": "山 田", " ": "", None: None}),
         (parsing.date, {"20240229": dt.date(2024, 2, 29), "20230229": None, "2024017": None, " 20240107": None}),
+        (parsing.date, {"00010101": dt.date(1, 1, 1), "00000101": None, "２０２４0107": None}),
         (flag_label, {"1": "はい", "01": "いいえ", None: "いいえ"}),
     ],
 )
@@ -94,5 +98,7 @@ def test_portable_fingerprint_can_be_recomputed_in_python(spark):
 
 
 def test_a_value_that_moves_changes_both_columns(spark):
-    rows = spark.sql("SELECT named_struct('b', 'v', 'a', '', 'c', NULL) old, named_struct('b', NULL, 'a', 'v', 'c', NULL) new")
+    rows = spark.range(1).selectExpr(
+        "struct('v' AS b, '' AS a, NULL AS c) AS old", "struct(NULL AS b, 'v' AS a, NULL AS c) AS new"
+    )
     assert rows.select(differing_columns("old", "new", ["b", "a", "c"])).first()[0] == "a,b"

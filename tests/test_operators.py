@@ -39,15 +39,16 @@ def sequences(readings):
 
 
 def largest_task_share(rows) -> float:
-    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task"), F.hash(*rows.columns).alias("used")).groupBy("task").agg(F.count_if(F.col("used") != 0)).collect()]
-    return max(sizes) / sum(sizes)
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return tasks.to_pandas().value_counts(normalize=True).max()
 
 
 @pytest.mark.parametrize("block_sizes", [[1], [40], [5000], [500, 20], [1000, 100, 10]])
 def test_previous_row_is_found_across_blocks_of_any_size(frame, readings, block_sizes):
     blocks = [F.expr(f"time DIV {size}") for size in block_sizes]
     found = with_previous(frame, ["key"], ["time"], blocks, ["time", "value"])
-    expected = {row[1]: before and before[1:] for rows in sequences(readings) for before, row in zip([None, *rows], rows)}
+    neighbours = [pair for rows in sequences(readings) for pair in zip([None, *rows], rows)]
+    expected = {row[1]: before and before[1:] for before, row in neighbours}
     assert found.columns == [*frame.columns, "previous"]
     assert {row.time: row.previous and tuple(row.previous) for row in found.collect()} == expected
 

@@ -79,7 +79,7 @@ def test_other_tables_can_be_watched(spark, feeds_in):
     assert [row.log_id for row in events.collect()] == [2]
 
 
-def test_the_refresher_rebuilds_once_per_relevant_batch_and_exports_only_on_success(spark, feeds_in, tmp_path, monkeypatch):
+def test_one_rebuild_per_relevant_batch_and_exports_only_on_success(spark, feeds_in, tmp_path, monkeypatch):
     steps, failures = [], []
 
     def rebuild(build):
@@ -88,7 +88,7 @@ def test_the_refresher_rebuilds_once_per_relevant_batch_and_exports_only_on_succ
             raise failures.pop()
 
     monkeypatch.setattr(refresh, "rebuild", rebuild)
-    monkeypatch.setattr(refresh, "export_changes", lambda rows, export, *rest: steps.append(export.mart.name))
+    monkeypatch.setattr(refresh, "export_changes", lambda spark, export, *rest: steps.append(export.mart.name))
     time = at("2024-01-01T00:00")
     source = feeds_in(job_log=[load_event(1, time, "runner_comments"), load_event(2, time, load_output_bytes=0)])
     refresher = refresh.Refresher(partial(Build.of, spark, source, str(tmp_path)), str(tmp_path))
