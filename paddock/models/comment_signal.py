@@ -3,8 +3,8 @@
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,15 +46,15 @@ def memo_examples(feeds: Feeds) -> DataFrame:
 def comment_signal_model(
     spark: SparkSession, source: Source, holdout_from: dt.date = holdout.HOLDOUT_FROM
 ) -> DataFrame:
-    """Learn from the memos before `holdout_from` and score the later ones, from 0 to 1, by their whole text."""
+    """Learn from the memos before `holdout_from` and score the later ones, from 0 to 1, by their whole text.
+
+    Naive Bayes over the grams that a memo contains needs a single pass, and ranks as well as a logistic
+    regression. Its scores order the runners but are not calibrated chances.
+    """
     examples = materialize(memo_examples(Feeds(spark, source)), "memo-examples").withColumns(
         {"grams": character_grams("memo"), "label": F.col("top3").cast("double")}
     )
-    stages = [
-        HashingTF(inputCol="grams", outputCol="counts", numFeatures=HASHED_FEATURES),
-        Normalizer(inputCol="counts", outputCol="features"),
-        LogisticRegression(family="binomial", regParam=0.001, standardization=False, tol=1e-5),
-    ]
+    stages = [HashingTF(inputCol="grams", outputCol="features", numFeatures=HASHED_FEATURES, binary=True), NaiveBayes()]
     past, later = holdout.split(examples, holdout_from)
     scored = holdout.fit(Pipeline(stages=stages), past).transform(later)
     return scored.select(RUNNER, "memo_key", "top3", holdout.positive_probability().alias("score"))

@@ -25,3 +25,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def broadcast_if_small(table: DataFrame, row_count: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a narrow table for broadcast if its counted size allows; larger ones are joined by shuffle."""
     return F.broadcast(table) if row_count <= limit else table
+
+
+def size_in_memory(table: DataFrame) -> int:
+    """About how many bytes the rows of a flat table take, for tables whose texts a row count cannot bound."""
+    texts = [f"nvl(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{16 * len(table.columns)}L", *texts])
+    return table.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0]

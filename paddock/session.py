@@ -27,6 +27,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for every expression triples the time it takes to declare a wide table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A rebuild generates several hundred classes; the default cache of 100 would compile them again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -61,6 +61,8 @@ def many_folder_settings(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
         # Every file opened allocates a whole batch for each of its hundreds of columns.
         "spark.sql.parquet.columnarReaderBatchSize": "512",
+        # Two sides that are grouped by day in the same way are joined where they lie.
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
     }
     return default_settings(spark, settings)
 
@@ -149,15 +151,12 @@ class Table:
         if not self.exists():
             self._commit(Version(1, self._description, self._schema.jsonValue(), []))
 
-    def replace(
-        self, rows: DataFrame, widen: Step | None = None, notes: Mapping[str, Any] | None = None
-    ) -> None:
-        """Replace the whole table.
+    def replace(self, rows: DataFrame, grouped: bool = False, notes: Mapping[str, Any] | None = None) -> None:
+        """Replace the whole table. `notes` are committed together with the rows.
 
-        `widen` adds columns row by row. It runs after the rows have been shuffled into their days, so the
-        shuffle moves only its inputs. `notes` are committed together with the rows.
+        Rows are shuffled into their days, unless they are `grouped` so that each task holds few days already.
         """
-        self._write(rows, lambda day: False, widen, notes)
+        self._write(rows, lambda day: False, grouped, notes)
 
     def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
         """Make `rows` the whole content of `days`, emptying those that get none. Other files stay."""
@@ -189,24 +188,21 @@ class Table:
         self,
         rows: DataFrame,
         keeps_day: Callable[[str], bool],
-        widen: Step | None = None,
+        grouped: bool = False,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         before = self.current()
         number = before.number + 1 if before else 1
         name = f"{number:08}-{uuid.uuid4().hex[:8]}"
+        schema = self._schema or rows.schema
         if self._partitioned:
+            rows = conform(self.with_day(rows), StructType([*schema, StructField(DAY, StringType())]), self.path)
             # Rebalancing gives a small day one file and splits a large day over many tasks.
-            rows = self.with_day(rows).hint("rebalance", DAY).sortWithinPartitions(DAY)
-        rows = widen(rows) if widen else rows
-        if self._partitioned:
-            schema = self._schema or rows.drop(DAY).schema
-            rows = conform(rows, StructType([*schema, StructField(DAY, StringType())]), self.path)
+            rows = rows if grouped else rows.hint("rebalance", DAY)
             with many_folder_settings(rows.sparkSession):
                 rows.write.options(**_PARQUET_OPTIONS).partitionBy(DAY).parquet(f"{self.path}/{name}")
             written = [f"{name}/{day}" for day in Folder(self.spark, f"{self.path}/{name}").names()]
         else:
-            schema = self._schema or rows.schema
             conform(rows, schema, self.path).write.options(**_PARQUET_OPTIONS).parquet(f"{self.path}/{name}")
             written = [name]
         kept = [folder for folder in before.folders if keeps_day(_day_of_folder(folder))] if before else []

@@ -6,6 +6,11 @@ import pytest
 from paddock.session import build_session
 from tests import made_up
 
+# Thousands of tiny jobs end before the optimizing compiler or a growing heap would pay off.
+JVM_OPTIONS = (
+    "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,6 +19,7 @@ def spark():
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -32,6 +38,11 @@ def messy_dir(tmp_path_factory) -> str:
     return made_up.write_feeds(tmp_path_factory.mktemp("messy"), **made_up.messy_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return made_up.write_feeds(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def feeds_in(tmp_path):
     """Writes the given rows as a set of feeds, with all other tables empty, and returns the folder."""

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from paddock.jobs import all_jobs
 from paddock.plans import scorecard
+from paddock.plans.marts import Build
+from paddock.plans.runners import contributions, runners_by_day
+from paddock.plans.slices import DaySlices
 from paddock.sources.feeds import Feeds
+from paddock.sources.tables import many_folder_settings
 from tests.plans import executed_plan
 
 JOBS = all_jobs()
@@ -42,9 +46,23 @@ def test_all_windows_of_the_tip_marks_share_one_shuffle(spark, messy_dir):
     assert sorted(shuffles(executed_plan(JOBS["tip_marks"](spark, messy_dir)))) == ["race_code", *["race_code_uma"] * 2]
 
 
-def test_the_wide_entry_is_scanned_once_for_the_runner_table(spark, messy_dir):
-    plan = executed_plan(JOBS["runner_view"](spark, messy_dir), "formatted")
+def test_the_wide_entry_is_scanned_and_shuffled_once_for_the_runner_table(spark, messy_dir):
+    build = Build.of(spark, messy_dir)
+    with many_folder_settings(spark):
+        plan = executed_plan(runners_by_day(build, contributions(build)), "formatted")
     assert sum("banushimei" in schema for schema in re.findall("ReadSchema: .*", plan)) == 1
+    assert sum("banushimei" in columns for columns in re.findall(r"Exchange\nInput .*", plan)) == 1
+
+
+def test_slices_split_a_large_day_evenly_but_never_a_race(spark):
+    day = "if(id < 30000, '20240107', date_format(DATE '2023-01-01' + CAST(id DIV 500 AS INT), 'yyyyMMdd'))"
+    runners = spark.range(60_000).selectExpr(f"format_string('%s%08d%02d', {day}, id DIV 10, id % 10) race_code_uma")
+    slices = DaySlices.fitted_to(runners, rows_per_slice=1500)
+    placed = slices.spread(runners).withColumn("task", F.spark_partition_id()).toPandas()
+    keys, tasks = placed.race_code_uma.str, placed.task
+    assert tasks.value_counts().max() < 2000
+    assert tasks.groupby(keys[:16]).nunique().max() == 1
+    assert tasks.groupby(keys[:8]).nunique().sum() <= keys[:8].nunique() + slices.count
 
 
 def test_the_scorecard_pushes_its_years_down_and_reads_few_columns(spark, messy_dir):

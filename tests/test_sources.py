@@ -89,7 +89,7 @@ def test_replacing_days_empties_those_without_rows_and_leaves_other_files(spark,
 def test_a_failed_write_leaves_the_last_version(spark, table):
     failing = F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("broken row"))
     with pytest.raises(PySparkException, match="broken row"):
-        table.replace(table.read(), widen=lambda rows: rows.withColumn("id", failing))
+        table.replace(table.read().withColumn("id", failing), grouped=True)
     assert contents(table) == [1, 2, 3]
     table.replace(table.read().where("id = 2"))
     assert contents(table) == [2]
