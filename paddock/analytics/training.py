@@ -1,6 +1,6 @@
 """Training: each horse's log of workouts, its load before a race, and times against the day's peers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.features.runs import entries
@@ -56,7 +56,7 @@ def workout_load_before_race(spark: SparkSession, source: Source) -> DataFrame:
     workout = Workout()
     runners = entries(feeds).select(RUNNER, HORSE, "race_day").dropna()
 
-    def best(on_course, mark: int):
+    def best(on_course: Column, mark: int) -> Column:
         return F.min(F.when(on_course & (workout.seconds(mark) > 0), workout.seconds(mark)))
 
     reported = (
@@ -72,7 +72,7 @@ def workout_load_before_race(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("counts_until", F.date_add("workout_date", LOAD_DAYS))
     )
 
-    def period(day: str):
+    def period(day: str) -> Column:
         return F.floor(F.unix_date(day) / LOAD_DAYS)
 
     race_days = runners.select(HORSE, "race_day").distinct().withColumn("period", period("race_day"))

@@ -1,13 +1,9 @@
-WITH planned AS (
-    SELECT DISTINCT 'schedule' AS table_name, kaisai_nengappi AS key FROM card WHERE race_day IS NOT NULL
-    UNION ALL SELECT 'race', race_code_jvd FROM card WHERE post_time IS NOT NULL
-    UNION ALL SELECT 'race_uma_details', race_code_uma_jvd FROM finisher WHERE post_time IS NOT NULL
-),
+WITH planned (table_name, key) AS (FROM $query(exports/deliverable_keys)),
 file AS (
     SELECT table_name, file_number, count(*) AS row_count, min(key) AS first_key, max(key) AS last_key
     FROM (
         SELECT *, (row_number() OVER (PARTITION BY table_name ORDER BY key) + 999) // 1000 AS file_number
-        FROM planned WHERE key IS NOT NULL
+        FROM planned
     )
     GROUP BY ALL
 )

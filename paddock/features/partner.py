@@ -36,7 +36,7 @@ def outcome() -> Column:
 
 
 def note_columns() -> Columns:
-    """What the note says; needs `with_main_workout`. Lanes 6 to 9 are the long way round."""
+    """What the note says; needs `with_main_workout`. Lanes 6 to 9 are the wide, longer ones."""
     ran_wide = integer(Workout().name("ichidori")).between(6, 9)
     return {
         "chokyo_awase_uma_bamei": partner_name(),

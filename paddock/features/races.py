@@ -20,21 +20,21 @@ DISTANCE_BANDS = {-inf: "短距離", 1400: "マイル", 1700: "中距離", 2100:
 # The weight rules that set the weights in advance. Despite its name, `juryo_handicap_flag` marks these.
 SET_WEIGHT_RULES = ("00", "01")
 
-RACE_CODES = {
+CARD_CODES = {
     "chuo_chiho_kubun": codes.CIRCUIT,
     "grade_code": codes.GRADE,
     "bettei_barei_handicap_summary_code": codes.WEIGHT_RULE,
     "kyoso_joken_age_limit": codes.AGE_LIMIT,
     "kyoso_joken_kubun": codes.CLASS,
     "heichi_shogai_kubun": codes.FLAT_OR_JUMP,
+    "course_kubun": codes.RAIL,
+}
+RACE_RESULT_CODES = {
     "track_code1_dirtsiba": codes.SURFACE,
     "track_code2_lrs": codes.DIRECTION,
     "track_code3_inout": codes.LOOP,
-    "course_kubun": codes.RAIL,
     "tenko_code": codes.WEATHER,
     "babajotai_code": codes.GOING,
-    "pace_yosou": codes.PACE,
-    "pace_kekka": codes.PACE,
 }
 
 
@@ -114,7 +114,7 @@ def condition_columns() -> Columns:
         "torikeshi_tosu_num": integer("torikeshi_tosu"),
         "jpn_flag_label": F.when(graded, "国際格付けレース(G)").otherwise("それ以外の重賞(Jpn)"),
         "juryo_handicap_flag": yes_no(F.col("bettei_barei_handicap_summary_code").isin(*SET_WEIGHT_RULES)),
-        **code_labels(RACE_CODES),
+        **code_labels({**CARD_CODES, **RACE_RESULT_CODES, "pace_yosou": codes.PACE, "pace_kekka": codes.PACE}),
     }
 
 

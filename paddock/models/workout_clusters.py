@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.features.workouts import Workout, with_main_workout
@@ -28,8 +28,8 @@ def hill_laps(feeds: Feeds) -> DataFrame:
 def learn_centres(laps: DataFrame, shapes: int = SHAPES) -> list[list[float]]:
     """The centres, fastest first; fewer than `shapes` only if there are fewer distinct workouts.
 
-    Equal workouts are clustered as one weighted point. There are only 101 possible times per lap, so the
-    passes of k-means stop growing with the data long before the data stops.
+    Equal workouts are clustered as one weighted point. A lap has only 101 possible times, which
+    bounds the points that each pass of k-means reads.
     """
     points = laps.groupBy(*LAPS).count().sortWithinPartitions(*LAPS)
     with cached(points):
@@ -50,7 +50,7 @@ def workout_profile_clusters(spark: SparkSession, source: Source, shapes: int =
     laps = hill_laps(Feeds(spark, source))
     centres = F.lit(learn_centres(laps, shapes)).cast("array<array<double>>")
 
-    def squared_distance(centre):
+    def squared_distance(centre: Column) -> Column:
         return sum((F.col(lap) - centre[index]) ** 2 for index, lap in enumerate(LAPS))
 
     nearest = F.array_position("distances", F.array_min("distances")) - 1

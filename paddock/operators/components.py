@@ -1,11 +1,13 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.joins import lookup
 from paddock.session import materialize
 
+MERGES_PER_CHECKPOINT = 6
+
 
 def undirected(pairs: DataFrame) -> DataFrame:
     """The distinct links among the pairs (`a`, `b`), each stated once, without links to oneself."""
@@ -36,15 +38,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialize(undirected(links), "components")
 
     # Undo the merges from the smallest graph to the largest. A target without links left is a component.
-    for merge in reversed(merges):
+    for undone, merge in enumerate(reversed(merges), 1):
         labelled = lookup(merge, labels.withColumnRenamed("node", "target"), ["target"])
         labels = labelled.select("node", F.coalesce("component", "target").alias("component"))
-        labels = materialize(labels, "components")
+        if undone % MERGES_PER_CHECKPOINT == 0 or undone == len(merges):
+            labels = materialize(labels, "components")
     return labels
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    def ticket(node: str):
+    def ticket(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("holder"))
 
     best = link_ends(links).groupBy("node").agg(F.min(ticket("neighbour")).alias("best"))

@@ -27,22 +27,19 @@ def with_previous(
     a block's first and last row move up to the next level, where the first meets the last of the block
     before.
     """
-    levels = [f"_block{depth}" for depth in range(len(blocks))]
-    rows = rows.withColumns({**dict(zip(levels, blocks)), "_at_edge": F.lit(True), "previous": F.lit(None)})
-    settled_in = F.when(~F.col("_at_edge"), F.struct(*levels))
-    for depth in range(len(levels), -1, -1):
-        group = levels if depth == len(levels) else [*levels[:depth], settled_in]
-        window = Window.partitionBy(*keys, "_group").orderBy(*order)
-        before = F.lag(F.struct(*values)).over(window)
-        is_last = F.lead(F.lit(True)).over(window).isNull()
-        rows = rows.withColumn("_group", F.struct(*group)).withColumns({"_before": before, "_last": is_last})
-        rows = rows.withColumns(
-            {
-                "previous": F.coalesce("previous", "_before"),
-                "_at_edge": F.expr("_at_edge AND (_before IS NULL OR _last)"),
-            }
-        )
-    return rows.drop(*levels, "_group", "_before", "_last", "_at_edge")
+    rows = rows.withColumns({"_at_edge": F.lit(True), "previous": F.lit(None)})
+    for depth in range(len(blocks), -1, -1):
+        # Rows that are settled only need to stay out of the way, so a hash of their block is enough.
+        set_aside = [F.when(~F.col("_at_edge"), F.xxhash64(*blocks))] if depth < len(blocks) else []
+        groups = {f"_group{level}": group for level, group in enumerate([*blocks[:depth], *set_aside])}
+        window = Window.partitionBy(*keys, *groups).orderBy(*order)
+        neighbours = {"_before": F.lag(F.struct(*values)).over(window), "_after": F.lead(F.lit(True)).over(window)}
+        outcome = {
+            "previous": F.coalesce("previous", "_before"),
+            "_at_edge": F.expr("_at_edge AND (_before IS NULL OR _after IS NULL)"),
+        }
+        rows = rows.withColumns(groups).withColumns(neighbours).withColumns(outcome).drop(*groups, *neighbours)
+    return rows.drop("_at_edge")
 
 
 def _with_running(

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
+    """A folder by the path that Spark would read it from. It need not exist."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
@@ -26,6 +28,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._new_path(self._path, name))
+
     def read(self, name: str) -> str:
         stream = self._system.open(self._new_path(self._path, name))
         try:
@@ -42,5 +47,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(final) or not self._system.rename(draft, final):
+        if self.has(name) or not self._system.rename(draft, final):
             raise FileExistsError(final.toString())

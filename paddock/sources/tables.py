@@ -14,9 +14,12 @@ tells a retention job what may go. A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,8 +38,6 @@ NO_DAY = "none"
 # 64 kB that is most of the cost of a small day in a table with hundreds of columns.
 _PARQUET_OPTIONS = {"io.file.buffer.size": "4096"}
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 class SchemaError(ValueError):
     """A table lacks columns that its declared schema requires."""
@@ -83,6 +84,10 @@ def day_name(day: Column) -> Column:
     return F.coalesce(day_text(day), F.lit(NO_DAY))
 
 
+def _version_file(number: int) -> str:
+    return f"{number:08}.json"
+
+
 def _day_of_folder(folder: str) -> str:
     return folder.partition(f"/{DAY}=")[2] or NO_DAY
 
@@ -112,11 +117,11 @@ class Table:
 
     def current(self) -> Version | None:
         """The newest version, or None if nothing has been committed."""
-        names = self._versions.names()
-        return Version(**json.loads(self._versions.read(names[-1]))) if names else None
+        number = self._newest_number()
+        return Version(**json.loads(self._versions.read(_version_file(number)))) if number else None
 
     def exists(self) -> bool:
-        return bool(self._versions.names())
+        return self._versions.has(_version_file(1))
 
     def days(self) -> list[str]:
         """The stored days as yyyyMMdd."""
@@ -164,7 +169,7 @@ class Table:
         if replaced:
             self._write(rows, lambda day: day not in replaced)
 
-    def merge(self, changes: DataFrame, combine: Step) -> list[str]:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Rewrite the days of `changes` as `combine` of their stored rows and the changes, and name them."""
         days = self.days_of(changes)
         self.replace_days(combine(self.read(days).unionByName(changes)), days)
@@ -175,8 +180,12 @@ class Table:
         days = self.days_of(changes)
         self.replace_days(upsert(self.read(days), changes, [key]), days)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, folders_per_day: int = 16) -> None:
+        """Add rows without touching the stored ones, except to compact a day that has many small folders."""
         self._write(rows, lambda day: True)
+        folders = Counter(map(_day_of_folder, self.current().folders))
+        crowded = [day for day, number in folders.items() if number > folders_per_day]
+        self.replace_days(self.read(crowded), crowded)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced versions and failed writes, which the current version does not read."""
@@ -184,6 +193,15 @@ class Table:
         used = {folder.partition("/")[0] for folder in version.folders} if version else set()
         return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in used]
 
+    def _newest_number(self) -> int:
+        """Versions have no gaps, so a binary search spares listing the thousands that a stream leaves."""
+
+        def is_missing(number: int) -> bool:
+            return not self._versions.has(_version_file(number))
+
+        beyond = next(filter(is_missing, (2**power for power in count())))
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+
     def _write(
         self,
         rows: DataFrame,
@@ -209,4 +227,4 @@ class Table:
         self._commit(Version(number, self._description, schema.jsonValue(), kept + written, dict(notes or {})))
 
     def _commit(self, version: Version) -> None:
-        self._versions.create(f"{version.number:08}.json", json.dumps(asdict(version), ensure_ascii=False))
+        self._versions.create(_version_file(version.number), json.dumps(asdict(version), ensure_ascii=False))

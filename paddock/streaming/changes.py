@@ -21,6 +21,7 @@ QUIET_PERIOD = dt.timedelta(seconds=300)
 
 
 def _monthly_table(spark: SparkSession, path: str, columns: str, time: str, description: str) -> Table:
+    """A table partitioned by the first day of the UTC month, since a log is small beside the feeds."""
     return Table(spark, path, StructType.fromDDL(columns), F.trunc(utc_day(time), "month"), description)
 
 

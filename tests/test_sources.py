@@ -86,6 +86,13 @@ def test_replacing_days_empties_those_without_rows_and_leaves_other_files(spark,
     assert sorted(row.id for row in snapshot.collect()) == [1, 2, 3]
 
 
+def test_many_appends_are_compacted_and_the_newest_version_is_found(spark, table):
+    for number in range(4, 10):
+        table.append(small_frame(spark, [(number, JAN_7)], COLUMNS), folders_per_day=3)
+        assert contents(Table(spark, table.path)) == list(range(1, number + 1))
+        assert len(table.read(["20240107"]).inputFiles()) <= 3
+
+
 def test_a_failed_write_leaves_the_last_version(spark, table):
     failing = F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("broken row"))
     with pytest.raises(PySparkException, match="broken row"):
