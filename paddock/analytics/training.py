@@ -9,6 +9,7 @@ from paddock.functions.keys import HORSE, RUNNER
 from paddock.operators.distributions import value_distribution
 from paddock.operators.history import daily_history
 from paddock.operators.joins import lookup
+from paddock.session import materialize
 from paddock.sources.feeds import Feeds, Source
 
 LOAD_DAYS = 28
@@ -100,12 +101,9 @@ def workout_day_percentile(spark: SparkSession, source: Source) -> DataFrame:
     """Judge each main workout's last furlong against all others clocked on the same course that day."""
     workout = Workout()
     session = [workout.name(field) for field in ("date", "basho", "course")]
-    clocked = (
-        with_main_workout(Feeds(spark, source)["race_entries"])
-        .select(RUNNER, *session, workout.seconds(1).alias("last_furlong"))
-        .dropna()
-        .where(~workout.pool & (F.col("last_furlong") > 0))
-    )
+    runners = with_main_workout(Feeds(spark, source)["race_entries"])
+    workouts = materialize(runners.select(RUNNER, *session, workout.seconds(1).alias("last_furlong")), "main-workouts")
+    clocked = workouts.dropna().where(~workout.pool & (F.col("last_furlong") > 0))
     standings = value_distribution(clocked, session, "last_furlong")
     return lookup(clocked, standings, [*session, "last_furlong"]).selectExpr(
         RUNNER,

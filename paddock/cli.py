@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.exports.delivery import ExportFailed, export_changes
@@ -133,7 +134,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.action(SparkSession.getActiveSession() or build_session(), args)
-    except (SchemaError, RebuildFailed, ExportFailed, UsageError, FileNotFoundError) as error:
+    except (SchemaError, RebuildFailed, ExportFailed, UsageError, FileNotFoundError, AnalysisException) as error:
         log.error("%s", error, exc_info=error.__cause__)
         return 1
     return 0

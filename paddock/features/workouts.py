@@ -95,7 +95,7 @@ class Workout:
         return first_match([(self.hill, "坂路"), (polytrack, "ポリトラック"), (self.pool, "プール")], "コース")
 
     def repeats(self) -> Column:
-        return F.when(self.hill | self.pool, embedded_integer(self.name("6f")))
+        return F.when(self["footing"] != ON_TRACK, embedded_integer(self.name("6f")))
 
     def at_even_pace(self, longer: int, shorter: int) -> Column:
         """The time from the next mark on, had the horse kept the pace it showed between two marks."""
@@ -240,7 +240,7 @@ def long_slot_columns(corrected: bool = False) -> Columns:
         "ashiiro_label": decode(workout.name("ashiiro"), codes.EFFORT),
         "yajirushi_label": trend,
     }
-    repeats_text = F.when(workout.hill | workout.pool, workout["6f"])
+    repeats_text = F.when(workout["footing"] != ON_TRACK, workout["6f"])
     return {**_prefixed("chokyo", columns), "hanro_pool_kaisu": repeats_text}
 
 

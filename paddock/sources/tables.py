@@ -28,7 +28,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from paddock.functions.times import day_text
 from paddock.operators.merge import upsert
-from paddock.session import default_settings, empty_frame
+from paddock.session import WIDE_ROW_SETTINGS, default_settings, empty_frame
 from paddock.sources.files import Folder
 
 DAY = "day"
@@ -53,8 +53,8 @@ def conform(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
     return rows.to(schema).toDF(*schema.names)
 
 
-def many_folder_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for work on many day folders, whose cost follows their number more than their size."""
+def table_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for reading and writing wide tables in many day folders, in a session that has not chosen others."""
     settings = {
         # Even a small table is written by all cores, not by one task that creates every folder in turn.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -64,6 +64,7 @@ def many_folder_settings(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.parquet.columnarReaderBatchSize": "512",
         # Two sides that are grouped by day in the same way are joined where they lie.
         "spark.sql.requireAllClusterKeysForCoPartition": "false",
+        **WIDE_ROW_SETTINGS,
     }
     return default_settings(spark, settings)
 
@@ -149,7 +150,7 @@ class Table:
         paths = [f"{self.path}/{f}" for f in folders if wanted is None or _day_of_folder(f) in wanted]
         if not paths:
             return empty_frame(self.spark, schema)
-        with many_folder_settings(self.spark):
+        with table_settings(self.spark):
             return self.spark.read.options(**_PARQUET_OPTIONS).schema(schema).parquet(*paths)
 
     def create_if_absent(self) -> None:
@@ -217,7 +218,7 @@ class Table:
             rows = conform(self.with_day(rows), StructType([*schema, StructField(DAY, StringType())]), self.path)
             # Rebalancing gives a small day one file and splits a large day over many tasks.
             rows = rows if grouped else rows.hint("rebalance", DAY)
-            with many_folder_settings(rows.sparkSession):
+            with table_settings(rows.sparkSession):
                 rows.write.options(**_PARQUET_OPTIONS).partitionBy(DAY).parquet(f"{self.path}/{name}")
             written = [f"{name}/{day}" for day in Folder(self.spark, f"{self.path}/{name}").names()]
         else:

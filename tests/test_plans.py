@@ -11,7 +11,7 @@ from paddock.plans.marts import Build
 from paddock.plans.runners import contributions, runners_by_day
 from paddock.plans.slices import DaySlices
 from paddock.sources.feeds import Feeds
-from paddock.sources.tables import many_folder_settings
+from paddock.sources.tables import table_settings
 from tests.plans import executed_plan
 
 JOBS = all_jobs()
@@ -48,7 +48,7 @@ def test_all_windows_of_the_tip_marks_share_one_shuffle(spark, messy_dir):
 
 def test_the_wide_entry_is_scanned_and_shuffled_once_for_the_runner_table(spark, messy_dir):
     build = Build.of(spark, messy_dir)
-    with many_folder_settings(spark):
+    with table_settings(spark):
         plan = executed_plan(runners_by_day(build, contributions(build)), "formatted")
     assert sum("banushimei" in schema for schema in re.findall("ReadSchema: .*", plan)) == 1
     assert sum("banushimei" in columns for columns in re.findall(r"Exchange\nInput .*", plan)) == 1

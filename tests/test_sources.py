@@ -120,7 +120,7 @@ def test_a_control_file_is_never_replaced(spark, tmp_path):
 def test_csv_files_equal_pythons_and_read_back_exactly(spark, tmp_path):
     # Made-up text, dense in the characters that CSV treats specially.
     draw = random.Random(4)
-    texts = [*TEXTS, *("".join(draw.choices('",\r\n\\ #\tあ🐎', k=draw.randrange(7))) for _ in range(2000))]
+    texts = [*TEXTS, *("".join(draw.choices('",\r\n\\ #\t\0あ🐎', k=draw.randrange(7))) for _ in range(2000))]
     stamps = [at("2024-07-01T00:00"), at("2021-03-14T02:30:00.000120"), None]
     rows = [
         (texts[n], n, texts[-n], draw.choice([57.0, -0.4, None]), JAN_6, draw.choice(stamps)) for n in range(len(texts))
