@@ -1,4 +1,4 @@
-"""Applying feed updates to stored tables, at a cost that follows the updates instead of the tables.
+"""Applying feed updates to stored tables by recomputing only the days, horses or groups that they touch.
 
 Every refresh ends with the table that a full rebuild would give, and running it again changes nothing.
 """

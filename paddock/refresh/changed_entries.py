@@ -13,7 +13,7 @@ from paddock.sources.schemas import AUDIT_STAMPS
 
 def detect_changed_entries(spark: SparkSession, source: Source) -> DataFrame:
     """Class each delivered entry as new, changed or unchanged, and name the columns that changed."""
-    feeds = Feeds(spark, source)
+    feeds = Feeds(spark, source).on_days_of("entry_updates", "race_entries")
     stored, updates = feeds["race_entries"], feeds["entry_updates"]
     compared = [name for name in stored.columns if name not in (RUNNER, *AUDIT_STAMPS)]
     versions = updates.groupBy(RUNNER).agg(F.count_distinct("update_id").alias("versions"))

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions.keys import RUNNER
+from paddock.functions.keys import RUNNER, TRAINER
 from paddock.functions.labels import first_match, named
 from paddock.operators.joins import lookup
 from paddock.plans import scorecard
@@ -33,7 +33,8 @@ def _counts(finishers: DataFrame) -> DataFrame:
 def _affected_groups(feeds: Feeds, as_of: dt.date) -> DataFrame:
     """The groups of the updated runners. A result cannot change a runner's group, only its finish."""
     updated = feeds["result_updates"].select(RUNNER).distinct()
-    runners = scorecard.runners_from_feeds(feeds).join(updated, RUNNER, "left_semi")
+    touched = feeds.on_days_of("result_updates", "race_entries", "race_cards", "race_results")
+    runners = scorecard.runners_from_feeds(touched).join(updated, RUNNER, "left_semi")
     return scorecard.in_scored_years(scorecard.scored(runners), as_of).select(*GROUP).distinct()
 
 
@@ -53,7 +54,7 @@ def refresh_scorecard(
 
     groups = materialize(_affected_groups(feeds, as_of), "affected-groups")
     merged = feeds.merged("result_updates")
-    stables = lookup(merged["race_entries"], groups.select(GROUP[0]).distinct(), GROUP[:1], "left_semi")
+    stables = lookup(merged["race_entries"], groups.select(TRAINER).distinct(), [TRAINER], "left_semi")
     recounted = _counts(_counted(merged.replaced(race_entries=stables), as_of))
     action = first_match([(F.isnull("stored"), "inserted"), (F.col(TOTAL) == 0, "deleted")], "updated")
     changes = (

@@ -88,6 +88,11 @@ class Feeds:
             tables[name] = self[name].where(wanted)
         return self.replaced(**tables)
 
+    def on_days_of(self, update_table: str, *names: str) -> "Feeds":
+        """`on_days` for the race days that an update table touches. The calendar bounds their number."""
+        day = day_name(race_day_of(key_of(UPDATED_FEED[update_table])))
+        return self.on_days([row[0] for row in self[update_table].select(day).distinct().collect()], *names)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it holds now and that are added later."""
         self.check(name)
