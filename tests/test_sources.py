@@ -139,6 +139,15 @@ def test_csv_files_equal_pythons_and_read_back_exactly(spark, tmp_path):
     assert [tuple(row) for row in read_files(spark, str(folder), frame.columns).collect()] == as_text
 
 
+def test_a_retried_write_adds_only_the_missing_files(spark, tmp_path):
+    files = small_frame(spark, [("a.csv", "a"), ("b.csv", "b")], "file_name string, content string")
+    write_files(files.where("content = 'a'"), str(tmp_path))
+    written_at = (tmp_path / "a.csv").stat().st_mtime_ns
+    write_files(files, str(tmp_path))
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"a.csv": "a", "b.csv": "b"}
+    assert (tmp_path / "a.csv").stat().st_mtime_ns == written_at
+
+
 def test_work_folders_are_fresh_and_below_the_checkpoint_folder(spark):
     first, second = work_folder(spark, "test"), work_folder(spark, "test")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
