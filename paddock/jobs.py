@@ -7,10 +7,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import paddock
-
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = ("analytics", "exports", "features", "models", "plans", "quality", "refresh", "streaming")
+
 
 def _is_job(name: str, function: Callable) -> bool:
     signature = inspect.signature(function)
@@ -21,11 +21,11 @@ def _is_job(name: str, function: Callable) -> bool:
 def all_jobs() -> dict[str, Job]:
     """The jobs by name, grouped by the module that defines them."""
     jobs = {}
-    for found in pkgutil.walk_packages(paddock.__path__, "paddock."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == found.name and _is_job(name, function):
-                jobs[name] = function
+    for package in (importlib.import_module(f"paddock.{name}") for name in JOB_PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+                if function.__module__ == found.name and _is_job(name, function):
+                    jobs[name] = function
     return jobs
 
 

@@ -1,11 +1,13 @@
 """Spark sessions, scoped settings and the shared folder for intermediate results."""
 
+import re
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paddock.sources.files import NewFolder
+
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -54,24 +58,43 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a fresh folder that every executor can reach, below the session's checkpoint folder."""
+@cache
+def _local_scratch() -> str:
+    return tempfile.mkdtemp(prefix="paddock-")
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on one machine may do without and use a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="paddock-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/paddock/{purpose}-{uuid.uuid4().hex}"
+    if not root and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    return f"{(root or _local_scratch()).rstrip('/')}/paddock"
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a fresh folder that every executor can reach, below the session's checkpoint folder."""
+    return NewFolder(spark, _scratch_root(spark), f"{purpose}-").path
+
+
+_materialized: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into the shared folder, which cuts their lineage and outlives any executor."""
     spark = rows.sparkSession
-    folder = work_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = NewFolder(spark, _scratch_root(spark), f"{purpose}-")
+    rows.write.parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _materialized[stored] = folder
+    return stored
+
+
+def discard(*results: DataFrame) -> None:
+    """Remove the files of results of `materialize` that nothing will read again. Other frames are left alone."""
+    for rows in results:
+        if rows in _materialized:
+            _materialized.pop(rows).remove()
 
 
 @contextmanager

@@ -49,3 +49,15 @@ class Folder:
             stream.close()
         if self.has(name) or not self._system.rename(draft, final):
             raise FileExistsError(final.toString())
+
+
+class NewFolder(Folder):
+    """A folder whose name is drawn here, so that it holds only this run's files. No other kind can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)

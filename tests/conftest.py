@@ -30,6 +30,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dirs() -> dict[str, str]:
     """The folders of the sample data by scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return {scale: str(Path(os.environ["TEST_DATA_DIR"], scale)) for scale in ("sf0.001", "sf0.01", "sf0.1")}
 
 
