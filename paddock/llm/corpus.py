@@ -18,6 +18,9 @@ from paddock.session import default_settings, materialize
 SPACES = r"\x20\x09-\x0D"
 WORD = f"[^{SPACES}]+"
 
+# A batch is held several times over, outside the heap and in Python. Spark's default is eight times this.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
