@@ -5,8 +5,8 @@ returns every input row with all its columns. A result column replaces an input
 working columns never clash with the input's.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +18,6 @@ from paddock.session import default_settings, materialize
 SPACES = r"\x20\x09-\x0D"
 WORD = f"[^{SPACES}]+"
 
-# A batch is held several times over, outside the heap and in Python. Spark's default is eight times this.
-SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -71,16 +68,20 @@ def with_findings(docs: DataFrame, findings: DataFrame, fields: Callable[[Column
     return with_fields(joined, fields(F.col(holder))).drop(holder)
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop an action's shuffle files when it ends, instead of at some later garbage collection."""
-    with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        yield
+def frugal_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings that keep an action's use of disk and memory low, in a session that has not chosen others."""
+    settings = {
+        # Shuffle files go when the action ends, not at some later garbage collection.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        # A batch is held several times over, outside the heap and in Python, which is slow to give memory back.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    }
+    return default_settings(spark, settings)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """`materialize`, leaving no shuffle files behind."""
-    with freeing_shuffles(rows.sparkSession):
+    """`materialize` under the `frugal_settings`."""
+    with frugal_settings(rows.sparkSession):
         return materialize(rows, purpose)
 
 

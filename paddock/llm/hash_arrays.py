@@ -19,10 +19,9 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.corpus import SMALL_ARROW_BATCHES, freeing_shuffles
+from paddock.llm.corpus import frugal_settings
 from paddock.llm.parcels import Route, deliver
 from paddock.llm.words import bounds_of, encode_rows, runs
-from paddock.session import default_settings
 
 REMAINDER_BITS, INDEX_BITS = 32, 16
 KEYS_PER_SHARD = 1_200_000
@@ -156,7 +155,7 @@ def write_arrays(parcels: DataFrame, table: HashArrays, finish: Callable[[np.nda
     """
     files = deliver(parcels, table.route).mapInArrow(partial(_shard_files, table, finish), "shard long, content binary")
     writer = files.select("shard", F.col("content").cast("string")).write.partitionBy("shard")
-    with freeing_shuffles(parcels.sparkSession), default_settings(parcels.sparkSession, SMALL_ARROW_BATCHES):
+    with frugal_settings(parcels.sparkSession):
         writer.text(unquote(table.uri), compression="none")
 
 

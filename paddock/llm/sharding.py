@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.corpus import freeing_shuffles, read_table, stored, unused_name, with_fields
+from paddock.llm.corpus import frugal_settings, read_table, stored, unused_name, with_fields
 from paddock.operators.joins import broadcast_if_small, lookup
 from paddock.session import discard, work_folder
 
@@ -125,7 +125,7 @@ def write_shards(
 ) -> DataFrame:
     """Store each shard of `assign_shards` as one Parquet file in a new folder, and return the stored rows."""
     spark, assigned = docs.sparkSession, assign_shards(docs, max_bytes, keys)
-    with freeing_shuffles(spark):
+    with frugal_settings(spark):
         assigned.repartition("shard_id").write.partitionBy("shard_id").parquet(folder, compression="zstd")
     return spark.read.schema(assigned.schema).parquet(folder)
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Texts are worked on in slices of this size, which keeps a task's arrays at some tens of megabytes.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2_500_000
 
 # The increment and the two multipliers of SplitMix64.
 GOLDEN, MIX_A, MIX_B = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -51,9 +51,10 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive stretches of whole texts, each within `SLICE_BYTES` but for its last text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return runs(bounds_of(sizes)[:-1] // SLICE_BYTES)
+    """Consecutive, about equal stretches of whole texts, each within `SLICE_BYTES` but for its last text."""
+    bounds = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())
+    n_slices = bounds[-1] // SLICE_BYTES + 1
+    return runs(bounds[:-1] * n_slices // (bounds[-1] + 1))
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
