@@ -5,6 +5,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import TypeVar
 from weakref import WeakKeyDictionary
@@ -78,12 +79,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 _materialized: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
+_in_scope: ContextVar[list[NewFolder]] = ContextVar("scratch folders")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into the shared folder, which cuts their lineage and outlives any executor."""
     spark = rows.sparkSession
     folder = NewFolder(spark, _scratch_root(spark), f"{purpose}-")
+    _in_scope.get([]).append(folder)
     rows.write.parquet(folder.path)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _materialized[stored] = folder
@@ -97,6 +100,19 @@ def discard(*results: DataFrame) -> None:
             _materialized.pop(rows).remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, remove what `materialize` wrote in it. No frame made in the block may be used later."""
+    folders = []
+    token = _in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _in_scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep `rows` on the executors for the length of the block. A lost part is recomputed from its lineage."""
@@ -124,5 +140,5 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Dat
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -96,9 +96,10 @@ class Feeds:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it holds now and that are added later."""
         self.check(name)
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # The files may hold numbers where text is declared, so they are read as they are and then conformed.
+        reader = self.spark.readStream.schema(self.spark.read.parquet(self.environment.path(name)).schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Written as a pattern, the path may name a single file as well as a folder.
         folder, _, table = self.environment.path(name).rpartition("/")
-        return reader.parquet(f"{folder}/{{{table}}}")
+        return conform(reader.parquet(f"{folder}/{{{table}}}"), SCHEMAS[name], name)

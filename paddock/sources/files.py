@@ -18,6 +18,11 @@ class Folder:
         """The absolute address with its scheme, which means the same on every machine."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def location(self) -> str:
+        """The same address unescaped, as Spark's readers and writers take it."""
+        return self._system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names in the folder, except hidden ones; none if it does not exist."""
         if not self.exists():
@@ -59,5 +64,12 @@ class NewFolder(Folder):
         self.path = f"{parent}/{self.name}"
         super().__init__(spark, self.path)
 
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
+    def remove(self, part: str = ".") -> None:
+        """Remove the folder, or one of its subfolders."""
+        self._system.delete(self._new_path(self._path, part), True)
+
+    def move_up(self, file: str, name: str) -> None:
+        """Move a file to the parent folder under a new name, leaving behind any checksum file of a local disk."""
+        system = self._system.getRawFileSystem() if self._system.getUri().getScheme() == "file" else self._system
+        if not system.rename(self._new_path(self._path, file), self._new_path(self._path.getParent(), name)):
+            raise OSError(f"could not move {self.path}/{file} to {name}")

@@ -8,17 +8,16 @@ file that lists the folders now making up the table:
     race/00000001-5f1c09aa/day=20240106/part-....parquet
     race/00000002-0b7e41d3/day=20240107/part-....parquet
 
-A write that fails leaves no version file and stays invisible. Nothing is ever deleted; `unused_folders`
-tells a retention job what may go. A table has one writer at a time.
+A write that fails leaves no version file and stays invisible. Replaced data stays until `remove_unused`
+is called. A table has one writer at a time. `catalog.publish` hands its day folders to Spark as partitions.
 """
 
 import json
-import uuid
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping
 from contextlib import AbstractContextManager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from itertools import count
 from typing import Any
 
@@ -27,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paddock.functions.times import day_text
-from paddock.operators.merge import upsert
-from paddock.session import WIDE_ROW_SETTINGS, default_settings, empty_frame
-from paddock.sources.files import Folder
+from paddock.operators.joins import BROADCAST_ROW_LIMIT
+from paddock.session import WIDE_ROW_SETTINGS, default_settings, discard, empty_frame, materialize
+from paddock.sources.files import Folder, NewFolder
 
 DAY = "day"
 NO_DAY = "none"
@@ -38,6 +37,9 @@ NO_DAY = "none"
 # 64 kB that is most of the cost of a small day in a table with hundreds of columns.
 _PARQUET_OPTIONS = {"io.file.buffer.size": "4096"}
 
+# The folders that this process has written and not removed, by table and name.
+_own_folders: dict[str, dict[str, NewFolder]] = defaultdict(dict)
+
 
 class SchemaError(ValueError):
     """A table lacks columns that its declared schema requires."""
@@ -79,6 +81,10 @@ class Version:
     folders: list[str]
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def days_changed_since(self, folders: Collection[str]) -> list[str]:
+        """The days that were written or emptied since the table consisted of `folders`."""
+        return sorted({day_of_folder(folder) for folder in set(self.folders).symmetric_difference(folders)})
+
 
 def day_name(day: Column) -> Column:
     """The name of a date's partition: yyyyMMdd, or `none` without a date."""
@@ -89,7 +95,7 @@ def _version_file(number: int) -> str:
     return f"{number:08}.json"
 
 
-def _day_of_folder(folder: str) -> str:
+def day_of_folder(folder: str) -> str:
     return folder.partition(f"/{DAY}=")[2] or NO_DAY
 
 
@@ -111,14 +117,16 @@ class Table:
         self.spark = spark
         self.path = path
         self._schema = schema
-        self._partitioned = day is not None
-        self._day = day_name(day) if self._partitioned else F.lit(NO_DAY)
+        self.partitioned = day is not None
+        self._day = day_name(day) if self.partitioned else F.lit(NO_DAY)
         self._description = description
         self._versions = Folder(spark, f"{path}/_versions")
 
     def current(self) -> Version | None:
         """The newest version, or None if nothing has been committed."""
-        number = self._newest_number()
+        return self.version(self._newest_number())
+
+    def version(self, number: int) -> Version | None:
         return Version(**json.loads(self._versions.read(_version_file(number)))) if number else None
 
     def exists(self) -> bool:
@@ -127,7 +135,7 @@ class Table:
     def days(self) -> list[str]:
         """The stored days as yyyyMMdd."""
         version = self.current()
-        return sorted({_day_of_folder(folder) for folder in version.folders}) if version else []
+        return sorted({day_of_folder(folder) for folder in version.folders}) if version else []
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days that the rows belong to. The calendar bounds this list."""
@@ -147,7 +155,7 @@ class Table:
         schema = StructType.fromJson(version.schema) if version else self._schema
         wanted = None if days is None else set(days)
         folders = version.folders if version else []
-        paths = [f"{self.path}/{f}" for f in folders if wanted is None or _day_of_folder(f) in wanted]
+        paths = [f"{self.path}/{f}" for f in folders if wanted is None or day_of_folder(f) in wanted]
         if not paths:
             return empty_frame(self.spark, schema)
         with table_settings(self.spark):
@@ -162,7 +170,13 @@ class Table:
 
         Rows are shuffled into their days, unless they are `grouped` so that each task holds few days already.
         """
-        self._write(rows, lambda day: False, grouped, notes)
+        self._write(rows, lambda day: False, grouped, notes or {})
+
+    def annotate(self, notes: Mapping[str, Any]) -> None:
+        """Commit new `notes` on the current rows. Notes last until the whole table is replaced."""
+        version = self.current()
+        if notes != version.notes:
+            self._commit(replace(version, number=version.number + 1, notes=dict(notes)))
 
     def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
         """Make `rows` the whole content of `days`, emptying those that get none. Other files stay."""
@@ -170,29 +184,63 @@ class Table:
         if replaced:
             self._write(rows, lambda day: day not in replaced)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Rewrite the days of `changes` as `combine` of their stored rows and the changes, and name them."""
-        days = self.days_of(changes)
-        self.replace_days(combine(self.read(days).unionByName(changes)), days)
-        return days
+    def swap(self, keys: DataFrame, rows: DataFrame, days: Collection[str]) -> None:
+        """On `days`, put `rows` in the place of the stored rows that match `keys`.
 
-    def upsert(self, changes: DataFrame, key: str) -> None:
-        """Replace or add rows by a key that decides their day."""
-        days = self.days_of(changes)
-        self.replace_days(upsert(self.read(days), changes, [key]), days)
+        Unless the keys are too many to broadcast, the rows that stay are copied where they lie, without a shuffle.
+        """
+        replaced = set(days)
+        if replaced:
+            stored, few = self.read(replaced), keys.count() <= BROADCAST_ROW_LIMIT
+            kept = stored.join(F.broadcast(keys) if few else keys, keys.columns, "left_anti").select(*stored.columns)
+            added = (self.with_day(rows).hint("rebalance", DAY) if few else rows).select(*stored.columns)
+            self._write(kept.union(added), lambda day: day not in replaced, grouped=few)
+
+    def upsert(self, changes: DataFrame, *keys: str) -> None:
+        """Replace or add rows by keys that decide their day. `changes` is read several times."""
+        self.swap(changes.select(*keys), changes, self.days_of(changes))
+
+    def update(self, rows: DataFrame, days: Collection[str], *keys: str) -> None:
+        """Upsert those of the rows, which all lie on `days`, that are not stored already. Repeats write nothing."""
+        if days:
+            stored = self.read(days)
+            changes = materialize(rows.to(stored.schema).subtract(stored), "changes")
+            self.upsert(changes, *keys)
+            discard(changes)
+
+    def merge(self, rows: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Update each key of `rows` to `combine` of these and its stored row."""
+        days = self.days_of(rows)
+        held = self.read(days).join(rows.select(key).distinct(), key, "left_semi")
+        self.update(combine(held.unionByName(rows)), days, key)
 
     def append(self, rows: DataFrame, folders_per_day: int = 16) -> None:
         """Add rows without touching the stored ones, except to compact a day that has many small folders."""
         self._write(rows, lambda day: True)
-        folders = Counter(map(_day_of_folder, self.current().folders))
+        folders = Counter(map(day_of_folder, self.current().folders))
         crowded = [day for day, number in folders.items() if number > folders_per_day]
         self.replace_days(self.read(crowded), crowded)
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced versions and failed writes, which the current version does not read."""
+        """The folders of replaced versions, replaced days and failed writes, which the current version does not read."""
         version = self.current()
-        used = {folder.partition("/")[0] for folder in version.folders} if version else set()
-        return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in used]
+        used = set(version.folders) if version else set()
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        present = []
+        for name in Folder(self.spark, self.path).names():
+            days = Folder(self.spark, f"{self.path}/{name}").names() if name in partly_used else []
+            present += [f"{name}/{day}" for day in days] or [name]
+        return [f"{self.path}/{folder}" for folder in present if folder not in used]
+
+    def remove_unused(self) -> None:
+        """Remove the `unused_folders` that this process wrote. Frames that read an earlier version then fail."""
+        own = _own_folders[self.path]
+        for path in self.unused_folders():
+            name, _, day = path.removeprefix(f"{self.path}/").partition("/")
+            if name in own and day:
+                own[name].remove(day)
+            elif name in own:
+                own.pop(name).remove()
 
     def _newest_number(self) -> int:
         """Versions have no gaps, so a binary search spares listing the thousands that a stream leaves."""
@@ -212,19 +260,21 @@ class Table:
     ) -> None:
         before = self.current()
         number = before.number + 1 if before else 1
-        name = f"{number:08}-{uuid.uuid4().hex[:8]}"
+        target = NewFolder(self.spark, self.path, f"{number:08}-")
+        _own_folders[self.path][target.name] = target
         schema = self._schema or rows.schema
-        if self._partitioned:
+        if self.partitioned:
             rows = conform(self.with_day(rows), StructType([*schema, StructField(DAY, StringType())]), self.path)
             # Rebalancing gives a small day one file and splits a large day over many tasks.
             rows = rows if grouped else rows.hint("rebalance", DAY)
             with table_settings(rows.sparkSession):
-                rows.write.options(**_PARQUET_OPTIONS).partitionBy(DAY).parquet(f"{self.path}/{name}")
-            written = [f"{name}/{day}" for day in Folder(self.spark, f"{self.path}/{name}").names()]
+                rows.write.options(**_PARQUET_OPTIONS).partitionBy(DAY).parquet(target.path)
+            written = [f"{target.name}/{day}" for day in target.names()]
         else:
-            conform(rows, schema, self.path).write.options(**_PARQUET_OPTIONS).parquet(f"{self.path}/{name}")
-            written = [name]
-        kept = [folder for folder in before.folders if keeps_day(_day_of_folder(folder))] if before else []
+            conform(rows, schema, self.path).write.options(**_PARQUET_OPTIONS).parquet(target.path)
+            written = [target.name]
+        kept = [folder for folder in before.folders if keeps_day(day_of_folder(folder))] if before else []
+        notes = before.notes if before and notes is None else notes
         self._commit(Version(number, self._description, schema.jsonValue(), kept + written, dict(notes or {})))
 
     def _commit(self, version: Version) -> None:

@@ -5,6 +5,7 @@ import datetime as dt
 import io
 import random
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paddock.session import default_settings, small_frame, work_folder
+from paddock.session import default_settings, discard, materialize, scratch_scope, small_frame, work_folder
 from paddock.sources.csv_files import csv_content, read_files, with_csv_line, write_files
 from paddock.sources.feeds import Environment, Feeds
 from paddock.sources.files import Folder
@@ -103,6 +104,15 @@ def test_a_failed_write_leaves_the_last_version(spark, table):
     assert len(table.unused_folders()) == 2
 
 
+def test_only_replaced_days_of_this_process_are_removed(spark, table):
+    foreign = Path(table.path, "00000000-another-run")
+    foreign.mkdir()
+    table.upsert(small_frame(spark, [(4, JAN_7)], COLUMNS), "id")
+    assert [Path(folder).name for folder in table.unused_folders()] == [foreign.name, "day=20240107"]
+    table.remove_unused()
+    assert table.unused_folders() == [str(foreign)] and contents(table) == [1, 2, 3, 4]
+
+
 def test_an_unwritten_table_is_empty_to_its_writer_and_missing_to_others(spark, tmp_path):
     assert Table(spark, str(tmp_path), StructType.fromDDL(COLUMNS)).read().collect() == []
     with pytest.raises(FileNotFoundError):
@@ -140,18 +150,39 @@ def test_csv_files_equal_pythons_and_read_back_exactly(spark, tmp_path):
 
 
 def test_a_retried_write_adds_only_the_missing_files(spark, tmp_path):
-    files = small_frame(spark, [("a.csv", "a"), ("b.csv", "b")], "file_name string, content string")
-    write_files(files.where("content = 'a'"), str(tmp_path))
+    files = small_frame(spark, [("a.csv", "a\r\n"), ("b.csv", "b\r\n")], "file_name string, content string")
+    write_files(files.where("file_name = 'a.csv'"), str(tmp_path))
     written_at = (tmp_path / "a.csv").stat().st_mtime_ns
     write_files(files, str(tmp_path))
-    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"a.csv": "a", "b.csv": "b"}
+    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {"a.csv": b"a\r\n", "b.csv": b"b\r\n"}
     assert (tmp_path / "a.csv").stat().st_mtime_ns == written_at
 
 
-def test_work_folders_are_fresh_and_below_the_checkpoint_folder(spark):
-    first, second = work_folder(spark, "test"), work_folder(spark, "test")
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert first != second and first.startswith(root)
+def test_files_reach_a_store_that_only_the_session_knows(spark, settings, tmp_path):
+    settings({"fs.viewfs.mounttable.receiver.link./inbox": tmp_path.as_uri()})
+    files = small_frame(spark, [("a.csv", "a\r\n")], "file_name string, content string")
+    write_files(files, "viewfs://receiver/inbox/run")
+    assert (tmp_path / "run" / "a.csv").read_bytes() == b"a\r\n"
+
+
+def test_work_folders_are_fresh_and_below_the_checkpoint_folder(spark, monkeypatch, tmp_path):
+    before = spark.sparkContext.getCheckpointDir()
+    assert work_folder(spark, "test") != work_folder(spark, "test")
+    assert spark.sparkContext.getCheckpointDir() == before
+    monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get)
+    assert work_folder(spark, "test").startswith(str(tmp_path))
+
+
+def test_only_scratch_results_are_discarded(spark, table):
+    def is_stored(rows) -> bool:
+        return all(Folder(spark, unquote(file)).exists() for file in rows.inputFiles())
+
+    outside, stored = materialize(spark.range(1), "test"), table.read()
+    with scratch_scope():
+        inside = materialize(outside, "test")
+    assert is_stored(outside) and not is_stored(inside)
+    discard(outside, stored)
+    assert is_stored(stored) and not is_stored(outside)
 
 
 def test_default_settings_yield_to_the_session_and_are_undone(spark):
