@@ -1,6 +1,6 @@
 """Form as it was known before each race, and what followed it."""
 
-from pyspark.sql import DataFrame, SparkSession, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paddock.features.runs import entries, finishers, record, results
@@ -68,8 +68,10 @@ def _career_before(days: WindowSpec) -> Columns:
     totals = {name: F.zeroifnull(F.sum(name).over(before)) for name in record()}
     starts_at_win = F.when(F.col("wins") > 0, F.sum("starts").over(days) - F.col("since_win"))
     ran = F.col("starts") > 0
-    newest_day_first = F.reverse(F.collect_list(F.when(ran, F.col("recent"))).over(before))
-    recent = F.slice(F.flatten(F.slice(newest_day_first, 1, RECENT_RUNS)), 1, RECENT_RUNS)
+    # Each day with a run gathers the few such days up to it, and later days look back to the last of those.
+    run_days = Window.partitionBy(HORSE, ran).orderBy("race_day").rowsBetween(1 - RECENT_RUNS, 0)
+    through_day = F.slice(F.flatten(F.reverse(F.collect_list("recent").over(run_days))), 1, RECENT_RUNS)
+    recent = F.coalesce(F.last(F.when(ran, through_day), ignorenulls=True).over(before), F.array())
     return {
         **totals,
         "last_five": F.array_join(recent, "-"),
@@ -111,7 +113,7 @@ def horse_stable_history(spark: SparkSession, source: Source) -> DataFrame:
     meeting = key_prefix(MEETING_WIDTH)
     runs = (
         _with_finish(entries(feeds).select(RUNNER, HORSE, "race_day", TRAINER).dropna(), feeds)
-        .transform(with_previous, [HORSE], [RUNNER], [meeting], [TRAINER])
+        .transform(with_previous, [HORSE], [RUNNER], [meeting], [TRAINER], feeds["race_entries"])
         .withColumn("opens", F.expr(f"NOT {TRAINER} <=> previous.{TRAINER}"))
         .transform(with_running_total, [HORSE], [RUNNER], meeting, "own_stint", F.col("opens").cast("long"))
     )

@@ -76,7 +76,7 @@ def odds_drift(spark: SparkSession, source: Source) -> DataFrame:
     finals = feeds["runner_results"].select(F.col(RUNNER).alias(ODDS_RUNNER), final_odds().alias("final"))
     return (
         quotes(usable_prices(feeds["live_odds"]))
-        .transform(with_previous, [ODDS_RUNNER], ["announced_at"], hour_and_second, ["odds"])
+        .transform(with_previous, [ODDS_RUNNER], ["announced_at"], hour_and_second, ["odds"], feeds["live_odds"])
         .groupBy(ODDS_RUNNER)
         .agg(
             F.expr("count(*) AS quotes"),

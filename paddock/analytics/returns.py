@@ -107,7 +107,7 @@ def condition_change_returns(spark: SparkSession, source: Source) -> DataFrame:
         .dropna(subset=[HORSE, "post_time"])
         .transform(with_matched_payouts, feeds)
         .select(RUNNER, HORSE, "post_time", *compared, "matched_win", "matched_place")
-        .transform(with_previous_entry, compared)
+        .transform(with_previous_entry, feeds, compared)
         .where("previous IS NOT NULL")
         .transform(only_finishers, feeds)
         .groupBy(

@@ -58,13 +58,18 @@ def quotes(prices: DataFrame) -> DataFrame:
     return prices.groupBy(ODDS_RUNNER, "announced_at").agg(F.min("odds").alias("odds"))
 
 
+def latest_odds_columns() -> Columns:
+    """A runner's newest snapshot as the tables show it."""
+    return {
+        "sokuhou_tansho_ninkijun_num": F.col("popularity"),
+        "sokuhou_tansho_odds_float": F.col("odds"),
+        "sokuhou_happyo_tsukihi_jifun": F.substring(wall_clock(F.col("announced_at")), -8, 5),
+    }
+
+
 def with_latest_odds(runners: DataFrame, feeds: Feeds) -> DataFrame:
-    latest = latest_snapshots(snapshots(feeds["live_odds"])).select(
-        F.col(ODDS_RUNNER).alias(RUNNER),
-        F.col("popularity").alias("sokuhou_tansho_ninkijun_num"),
-        F.col("odds").alias("sokuhou_tansho_odds_float"),
-        F.substring(wall_clock(F.col("announced_at")), -8, 5).alias("sokuhou_happyo_tsukihi_jifun"),
-    )
+    latest = latest_snapshots(snapshots(feeds["live_odds"]))
+    latest = latest.select(F.col(ODDS_RUNNER).alias(RUNNER), *named(latest_odds_columns()))
     return runners.join(latest, RUNNER, "left")
 
 

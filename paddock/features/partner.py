@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paddock.features.runs import entries, with_card
 from paddock.features.workouts import Workout, with_main_workout
 from paddock.functions import codes
-from paddock.functions.keys import RACE, RUNNER, race_of
+from paddock.functions.keys import RUNNER, race_of
 from paddock.functions.labels import Columns, any_of, decode, first_match, named, yes_or_null
 from paddock.functions.parsing import integer
 from paddock.operators.history import asof_join
@@ -47,28 +47,48 @@ def note_columns() -> Columns:
     }
 
 
-def partner_races(feeds: Feeds) -> DataFrame:
-    """For each entry that names a partner, the partner's last entry before this race day and its class.
+def question_columns() -> Columns:
+    """What `with_partner_race` needs of an entry that has its card."""
+    return {
+        "partner_name": partner_name(),
+        "was_ahead": F.col(NOTE).contains(AHEAD),
+        "own_day": F.col("kaisai_nengappi"),
+        "own_level": F.zeroifnull(decode("race_class", codes.CLASS_LEVEL)),
+    }
+
+
+def with_partner_race(runners: DataFrame, feeds: Feeds) -> DataFrame:
+    """Replace the `question_columns` by the partner's last entry before this race day and its class.
 
     The feed knows partners by name only, so horses that share a name are not told apart.
     """
-    day, was_ahead = "kaisai_nengappi", F.col(NOTE).contains(AHEAD).alias("was_ahead")
-    askers = feeds["race_entries"].select(RUNNER, day, partner_name().alias("bamei"), was_ahead)
-    history = with_card(entries(feeds), feeds)
-    matched = asof_join(askers.dropna(subset="bamei"), history, ["bamei"], day, [RUNNER, "race_class"], "partner")
-    matched = with_card(matched.withColumn(RACE, race_of()), feeds)
-
-    own_level = F.zeroifnull(decode("race_class", codes.CLASS_LEVEL))
-    levels_up = decode("partner.race_class", codes.CLASS_LEVEL) - own_level
+    timeline = {"name": F.col("bamei"), "own_day": F.col("kaisai_nengappi")}
+    history = with_card(entries(feeds), feeds).withColumns(timeline)
+    asked = feeds["race_entries"].withColumns(timeline | {"name": partner_name()})
+    # The many runners without a partner ask under their own key, so that they do not all meet in one task.
+    runners = runners.withColumn("name", F.coalesce("partner_name", RUNNER))
+    matched = asof_join(runners, history, ["name"], "own_day", [RUNNER, "race_class"], "partner", asked=asked)
+
+    levels_up = decode("partner.race_class", codes.CLASS_LEVEL) - F.col("own_level")
     columns = {
-        "bamei": F.col("bamei"),
+        "bamei": F.col("partner_name"),
         "race_code_uma": F.col(f"partner.{RUNNER}"),
         "race_code": race_of(f"partner.{RUNNER}"),
         "class": decode("partner.race_class", codes.CLASS),
         "kaku_kubun": first_match([(levels_up > 0, HIGHER), (levels_up < 0, LOWER), (levels_up == 0, EQUAL)]),
         "kakuue_win_flag": F.when((levels_up > 0) & F.col("was_ahead"), AHEAD),
     }
-    return matched.select(RUNNER, *(column.alias(f"{NOTE}_uma_{name}") for name, column in columns.items()))
+    return (
+        matched.withColumn("partner", F.when(F.isnotnull("partner_name"), F.col("partner")))
+        .withColumns({f"{NOTE}_uma_{name}": column for name, column in columns.items()})
+        .drop("name", "partner", *question_columns())
+    )
+
+
+def partner_races(feeds: Feeds) -> DataFrame:
+    """`with_partner_race` for the keys of the entries that name a partner."""
+    askers = with_card(entries(feeds).where(partner_name().isNotNull()), feeds)
+    return with_partner_race(askers.select(RUNNER, *named(question_columns())), feeds)
 
 
 def partner_note_outcome(spark: SparkSession, source: Source) -> DataFrame:

@@ -86,6 +86,11 @@ def with_workout_points(runners: DataFrame, corrected: bool = False) -> DataFram
 
 def with_marks(runners: DataFrame, feeds: Feeds, corrected: bool = False) -> DataFrame:
     """Add the forecast, workout points and tip mark to the runners of whole races. Ties share a mark."""
+    return marked(with_forecast(runners, feeds), corrected)
+
+
+def marked(runners: DataFrame, corrected: bool = False) -> DataFrame:
+    """`with_marks` for runners that have their forecast."""
     rank, odds = F.col(FORECAST_RANK), F.col(FORECAST_ODDS)
     band = first_match(
         [
@@ -98,8 +103,7 @@ def with_marks(runners: DataFrame, feeds: Feeds, corrected: bool = False) -> Dat
     standing = f"concat({BAND}, '/', {BAND_RANK})"
     standings = [f"{band_name}/{place}" for band_name, place in MARKS.values()]
     return (
-        with_forecast(runners, feeds)
-        .transform(with_workout_points, corrected)
+        with_workout_points(runners, corrected)
         .withColumn(BAND, band)
         .withColumn(BAND_RANK, F.rank().over(best_first).cast("long"))
         .withColumns(

@@ -43,14 +43,17 @@ def asof_join(
     values: Sequence[str],
     name: str,
     forward: bool = False,
+    asked: DataFrame | None = None,
 ) -> DataFrame:
     """Add `name`, a struct of the `values` of the key's last event on a strictly earlier day.
 
     With `forward` it is the first event on a strictly later day. Events of one day are ordered by their
-    `values`. Without such an event, or with a null key or day, the struct is null.
+    `values`. Without such an event, or with a null key or day, the struct is null. `asked` spares a second
+    pass over `rows`, if their keys and days can be had more cheaply.
     """
     nearest_of_day, towards_row = (F.min, F.desc(day)) if forward else (F.max, F.asc(day))
-    timeline = stack([events.select(*keys, day, F.struct(*values).alias(name)), rows.select(*keys, day)])
+    asked = rows if asked is None else asked
+    timeline = stack([events.select(*keys, day, F.struct(*values).alias(name)), asked.select(*keys, day)])
     matches = daily_history(
         timeline,
         keys,

@@ -2,7 +2,7 @@
 
 A plain window sends all rows of a key to one task. These operators first work inside *blocks*, which are
 consecutive stretches of the order such as an hour or a key prefix, and let only one or two rows per
-block meet across blocks. They read their input once and need no join.
+block meet across blocks.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,21 +11,46 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.joins import broadcast_if_small
+from paddock.operators.joins import broadcast_if_small, lookup
 from paddock.session import materialize, small_frame
 
 Order = Sequence[Column | str]
 
+# A key with more rows than this is not left to a single task.
+HOT_KEY_ROWS = 50_000
+
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Order, blocks: Sequence[Column], values: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    blocks: Sequence[Column],
+    values: Sequence[str],
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Add `previous`, a struct of the `values` of the key's preceding row, or null for its first row.
 
-    `order` must be unique within a key, and null keys form a sequence of their own. `blocks` go from
-    coarse to fine, each dividing the one before it. A row inside a block finds its predecessor there. Only
-    a block's first and last row move up to the next level, where the first meets the last of the block
-    before.
+    `order` must be unique within a key, and null keys form a sequence of their own. The keys are counted
+    first, in `census` if that is a cheaper frame with at least these rows. Ordinary keys then take one plain
+    window, and only hot ones go through the `blocks`.
+    """
+    hot = (rows if census is None else census).groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS).select(*keys)
+    n_hot = hot.count()
+    previous = F.lag(F.struct(*values)).over(Window.partitionBy(*keys).orderBy(*order))
+    if not n_hot:
+        return rows.withColumn("previous", previous)
+    hot = broadcast_if_small(materialize(hot, "hot-keys"), n_hot)
+    ordinary = lookup(rows, hot, keys, "left_anti").withColumn("previous", previous)
+    return ordinary.unionByName(_previous_in_blocks(lookup(rows, hot, keys, "left_semi"), keys, order, blocks, values))
+
+
+def _previous_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Order, blocks: Sequence[Column], values: Sequence[str]
+) -> DataFrame:
+    """`blocks` go from coarse to fine, each dividing the one before it.
+
+    A row inside a block finds its predecessor there. Only a block's first and last row move up to the next
+    level, where the first meets the last of the block before.
     """
     rows = rows.withColumns({"_at_edge": F.lit(True), "previous": F.lit(None)})
     for depth in range(len(blocks), -1, -1):

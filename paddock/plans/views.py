@@ -27,7 +27,7 @@ def runner_view(spark: SparkSession, source: Source, corrected: bool = False) ->
 def finisher_view(spark: SparkSession, source: Source, corrected: bool = False) -> DataFrame:
     """All 376 content columns of the finisher table."""
     build = Build.of(spark, source, corrected=corrected)
-    return finisher_rows(runner_rows(build), race_rows(build)).drop(*AUDIT_STAMPS)
+    return finisher_rows(build, runner_rows(build), race_rows(build)).drop(*AUDIT_STAMPS)
 
 
 def workout_view(spark: SparkSession, source: Source, corrected: bool = False) -> DataFrame:

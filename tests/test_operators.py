@@ -44,7 +44,9 @@ def largest_task_share(rows) -> float:
 
 
 @pytest.mark.parametrize("block_sizes", [[1], [40], [5000], [500, 20], [1000, 100, 10]])
-def test_previous_row_is_found_across_blocks_of_any_size(frame, readings, block_sizes):
+@pytest.mark.parametrize("hot_key_rows", [0, 200, 600], ids=["all hot", "one hot", "none hot"])
+def test_previous_row_is_found_across_blocks_of_any_size(frame, readings, monkeypatch, block_sizes, hot_key_rows):
+    monkeypatch.setattr("paddock.operators.sequences.HOT_KEY_ROWS", hot_key_rows)
     blocks = [F.expr(f"time DIV {size}") for size in block_sizes]
     found = with_previous(frame, ["key"], ["time"], blocks, ["time", "value"])
     neighbours = [pair for rows in sequences(readings) for pair in zip([None, *rows], rows)]
@@ -65,9 +67,10 @@ def test_running_values_carry_across_blocks(frame, readings, block_size):
     assert {row.time: (row.total, row.least) for row in found.collect()} == expected
 
 
-def test_a_single_long_sequence_is_spread_over_the_tasks(spark, settings):
+@pytest.mark.parametrize("key", ["hot", None])
+def test_a_single_long_sequence_is_spread_over_the_tasks(spark, settings, key):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = materialize(spark.range(100_000).withColumn("key", F.lit("hot")), "test")
+    rows = materialize(spark.range(100_000).withColumn("key", F.lit(key).cast("string")), "test")
     assert largest_task_share(with_previous(rows, ["key"], ["id"], [F.expr("id DIV 200")], ["id"])) < 0.2
 
 
