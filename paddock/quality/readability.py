@@ -1,65 +1,90 @@
 """Feed values that the tables cannot decode or parse, and so silently lose."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.features.profile import PROFILE_CODES
 from paddock.features.races import CARD_CODES, RACE_RESULT_CODES
-from paddock.features.results import RESULT_CODES
+from paddock.features.results import RESULT_CODES, finish_seconds
+from paddock.features.workouts import MARKS, Workout
 from paddock.functions import codes
 from paddock.functions.keys import race_day_of
-from paddock.functions.labels import decode
-from paddock.functions.parsing import date, decimal, integer
+from paddock.functions.labels import NO, YES, decode
+from paddock.functions.parsing import date, decimal, embedded_integer, integer, wall_time
 from paddock.operators.merge import stack
 from paddock.sources.feeds import Feeds, Source
-from paddock.sources.schemas import PLACE_SLOTS, SPEED_INDEXES, WIN_SLOTS, WORKOUT_SLOTS, key_of
+from paddock.sources.schemas import CORNERS, PLACE_SLOTS, ROTATIONS, SPEED_INDEXES, WIN_SLOTS, WORKOUT_SLOTS, key_of
 
-PARSERS = {"integer": integer, "decimal": decimal, "date": date}
+Reading = Callable[[str], Column] | Mapping[str, str]
+"""How a column is read: by the parser that the tables use, or by a code list."""
 
-Reading = str | Mapping[str, str]
-"""How a column is read: by one of the `PARSERS`, or by a code list."""
+# Any other value of a flag silently reads as no.
+FLAG = {"0": NO, "1": YES}
+
+
+def _clock(column: str) -> Column:
+    """A post clock on any real day, since an unreadable day is reported under its own column."""
+    return wall_time("'20000101'", column)
+
+
+def _time_or_repeats(column: str) -> Column:
+    """A slot's six-furlong field, which on the hill and in the pool holds a repeat count."""
+    workout = Workout(column.removesuffix("_6f"))
+    return F.when(workout.hill | workout.pool, embedded_integer(column)).otherwise(decimal(column))
+
+
+def _all(reading: Reading, *names: str) -> dict[str, Reading]:
+    return {column: reading for group in names for column in group.split()}
 
 
 def _in_every_slot(**readings: Reading) -> dict[str, Reading]:
     return {column: reading for field, reading in readings.items() for column in WORKOUT_SLOTS.across(field)}
 
 
-# The field `6f` is left out, because it holds either a time or a repeat count.
+_KEY_PARTS = {"kaisai_nengappi": date, "keibajo_code": codes.VENUE_NAME, "race_num": integer}
+
 READINGS: dict[str, dict[str, Reading]] = {
     "race_cards": {
+        **_KEY_PARTS,
         **CARD_CODES,
-        "keibajo_code": codes.VENUE_NAME,
+        "hasso_jikoku": _clock,
         "pace": codes.PACE,
-        **dict.fromkeys(["kyori", "toroku_tosu", "torikeshi_tosu"], "integer"),
+        **_all(integer, "kyori toroku_tosu torikeshi_tosu"),
     },
     "race_entries": {
+        **_KEY_PARTS,
         **PROFILE_CODES,
-        "keibajo_code": codes.VENUE_NAME,
-        "barei": "integer",
-        **dict.fromkeys(["futan_juryo", "rating", *SPEED_INDEXES], "decimal"),
-        **_in_every_slot(nengappi="date", ichidori=codes.LANE, ashiiro=codes.EFFORT, yajirushi=codes.TREND),
-        **_in_every_slot(**dict.fromkeys(["8f", "7f", "5f", "4f", "3f", "1f"], "decimal")),
+        "chokyo_awase_flag": codes.PARTNERED_SLOT,
+        "data_sakusei_ymd": date,
+        **_all(FLAG, "blinker_shiyo_kubun kishu_norikawari_kubun", *WORKOUT_SLOTS.across("flag")),
+        **_all(integer, "umaban wakuban barei chokyo_honsu_course chokyo_honsu_hanro chokyo_honsu_pool", *ROTATIONS),
+        **_all(decimal, "futan_juryo rating", *SPEED_INDEXES),
+        **_in_every_slot(nengappi=date, ichidori=codes.LANE, ashiiro=codes.EFFORT, yajirushi=codes.TREND),
+        **_in_every_slot(**{f"{mark}f": _time_or_repeats if mark == 6 else decimal for mark in MARKS}),
     },
     "race_results": {
         **RACE_RESULT_CODES,
         "pace": codes.PACE,
-        **dict.fromkeys([*WIN_SLOTS.columns, *PLACE_SLOTS.columns], "integer"),
+        **_all(integer, *WIN_SLOTS.columns, *PLACE_SLOTS.columns),
     },
     "runner_results": {
         **RESULT_CODES,
         "chakusa_code2": codes.MARGIN,
-        **dict.fromkeys(["kakutei_chakujun", "bataiju", "zogen_sa", "tansho_ninkijun", "soha_time"], "integer"),
-        **dict.fromkeys(["tansho_odds", "time_sa", "zenhan_3f", "kohan_3f"], "decimal"),
+        "record_flag": FLAG,
+        "soha_time": finish_seconds,
+        **_all(integer, "kakutei_chakujun nyusen_juni chakusa_code1 record_shisu", *CORNERS),
+        **_all(integer, "bataiju zogen_sa tansho_ninkijun"),
+        **_all(decimal, "tansho_odds time_sa zenhan_3f kohan_3f"),
     },
-    "forecast_odds": {"yosou_tan_ninki": "integer", "yosou_tan_odds": "decimal"},
-    "live_odds": {"tansho_ninkijun": "integer", "tansho_odds": "decimal"},
+    "forecast_odds": {"yosou_tan_ninki": integer, "yosou_tan_odds": decimal},
+    "live_odds": {"tansho_ninkijun": integer, "tansho_odds": decimal},
 }
 
 
 def _if_unreadable(column: str, reading: Reading) -> Column:
-    read = PARSERS[reading](column) if isinstance(reading, str) else decode(column, reading)
+    read = reading(column) if callable(reading) else decode(column, reading)
     return F.when(F.expr(f"trim({column}) != ''") & F.isnull(read), F.expr(column))
 
 

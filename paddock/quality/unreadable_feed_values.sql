@@ -15,7 +15,13 @@ code (columns, listed) AS (
         ('kishu_minarai_code|corner4_ichidori|chokyo._yajirushi', '[1-5]'), ('chokyo._ichidori', '[1-9]'),
         ('keibajo_code', '0[0-9]'), ('bettei_barei_handicap_summary_code', '0[0-3]|90'), ('ijo_kubun_code2', '0[1-6]'),
         ('.*_shozokubasho_code', '00[1-3]'), ('kyoso_joken_kubun', '0000[1-4]|(05|10|16)000'),
-        ('chakusa_code2', '[0-578]')
+        ('chakusa_code2', '[0-578]'), ('chokyo_awase_flag', '[12]'),
+        ('blinker_shiyo_kubun|kishu_norikawari_kubun|chokyo._flag|record_flag', '[01]')
+),
+repeat_count (cell_id) AS (
+    SELECT race_code_uma || '1' FROM race_entries WHERE chokyo1_course = '坂' OR chokyo1_basho = 'プール'
+    UNION ALL SELECT race_code_uma || '2' FROM race_entries WHERE chokyo2_course = '坂' OR chokyo2_basho = 'プール'
+    UNION ALL SELECT race_code_uma || '3' FROM race_entries WHERE chokyo3_course = '坂' OR chokyo3_basho = 'プール'
 )
 SELECT table_name, column_name, value, count(*) AS row_count,
     min($date(row_key[:8])) AS first_day, max($date(row_key[:8])) AS last_day
@@ -25,9 +31,14 @@ FROM labels, cell LEFT JOIN (
 WHERE trim(value, ' ') != '' AND CASE
     WHEN listed IS NOT NULL THEN value NOT SIMILAR TO listed
     WHEN column_name SIMILAR TO 'chokyo._ashiiro' THEN NOT list_contains(efforts || map_keys(respelled), value)
-    WHEN column_name SIMILAR TO 'chokyo._nengappi' THEN $date(value) IS NULL
-    WHEN column_name SIMILAR TO 'kyori|.*_tosu|barei|.*sho._(umaban|haraimodoshikin)|.*_ninki(jun)?'
-        OR column_name IN ('kakutei_chakujun', 'bataiju', 'zogen_sa', 'soha_time') THEN $integer(value) IS NULL
-    WHEN column_name SIMILAR TO 'futan_juryo|rating|speed_shisu.|.*_[134578]f|.*_odds|time_sa'
+    WHEN column_name SIMILAR TO '.*_nengappi|data_sakusei_ymd' THEN $date(value) IS NULL
+    WHEN column_name = 'hasso_jikoku' THEN replace(value, ':', '') NOT SIMILAR TO '([01]?[0-9]|2[0-3])[0-5][0-9]'
+    WHEN column_name = 'soha_time' THEN $decimal(value[1]) + $decimal(value[2:3]) + $decimal(value[4]) IS NULL
+    WHEN column_name SIMILAR TO 'chokyo._6f' AND row_key || column_name[7] IN (FROM repeat_count)
+        THEN try_cast(regexp_replace(value, '[^0-9]', '', 'g') AS BIGINT) IS NULL
+    WHEN column_name SIMILAR TO 'kyori|.*_tosu|barei|.*umaban|.*_haraimodoshikin|.*_ninki(jun)?|.*_juni|rotation.'
+        OR column_name SIMILAR TO 'kakutei_chakujun|bataiju|zogen_sa|race_num|wakuban|chokyo_honsu_.*'
+        OR column_name IN ('record_shisu', 'chakusa_code1') THEN $integer(value) IS NULL
+    WHEN column_name SIMILAR TO 'futan_juryo|rating|speed_shisu.|.*_[1-8]f|.*_odds|time_sa'
         THEN $decimal(value) IS NULL END
 GROUP BY ALL

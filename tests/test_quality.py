@@ -1,9 +1,12 @@
-"""What the feed checks store beside their result."""
+"""What the feed checks find, and what they store beside their result."""
 
+import re
+
+from paddock.quality.readability import unreadable_feed_values
 from paddock.quality.validation import validate_source_feeds
-from paddock.sources.schemas import SCHEMAS
+from paddock.sources.schemas import FEEDS, SCHEMAS
 from paddock.sources.tables import Table
-from tests.made_up import card, entry, race_key, runner_key
+from tests.made_up import card, entry, race_key, result, runner_key, workout
 
 
 def test_offending_rows_are_quarantined_whole_and_counted(spark, feeds_in, tmp_path):
@@ -23,3 +26,29 @@ def test_offending_rows_are_quarantined_whole_and_counted(spark, feeds_in, tmp_p
     entries = Table(spark, f"{tmp_path}/quarantine/race_entries").read()
     assert entries.columns == [*SCHEMAS["race_entries"].names, "rule"]
     assert entries.select("bamei", "rule").collect() == [("アルファ", "no_horse")]
+
+
+def test_a_bad_value_is_found_in_every_column_that_is_not_free_text(spark, feeds_in):
+    free_text = """race_code.* race_uma_code ketto.* comment.* .*mei(_.*)? .*tanpyo .*_detail jpn_flag kyuyo_riyu
+        kishu_code .*chokyoshi_code chokyo_awase chokyo._(kijosha|basho|course|babajotai|reigai)
+        kaisai_kaiji kaisai_nichiji""".split()
+    texts = {feed: [field.name for field in SCHEMAS[feed] if field.dataType.typeName() == "string"] for feed in FEEDS}
+    source = feeds_in(**{feed: [dict.fromkeys(names, "不可")] for feed, names in texts.items()})
+    expected = [(feed, name) for feed in FEEDS for name in texts[feed] if not re.fullmatch("|".join(free_text), name)]
+    assert sorted(row[:2] for row in unreadable_feed_values(spark, source).collect()) == sorted(expected)
+
+
+def test_values_are_read_as_the_tables_read_them(spark, feeds_in):
+    slots = [workout("栗東", "坂", {6: "2回"}), workout("栗東", "CW", {6: "83.0F"}), workout("プール", None, {6: "回"})]
+    source = feeds_in(
+        race_cards=[card(race_key(), hasso_jikoku="9:50", kyori=" ")],
+        race_entries=[entry(runner_key(), *slots, data_sakusei_ymd="00000000", chokyo_awase_flag="0")],
+        runner_results=[result(runner_key(1), "1", soha_time="589"), result(runner_key(2), "", soha_time="0589")],
+    )
+    assert dict(row[1:3] for row in unreadable_feed_values(spark, source).collect()) == {
+        "chokyo2_6f": "83.0F",
+        "chokyo3_6f": "回",
+        "data_sakusei_ymd": "00000000",
+        "chokyo_awase_flag": "0",
+        "soha_time": "589",
+    }
