@@ -35,7 +35,7 @@ def memo_examples(feeds: Feeds) -> DataFrame:
         entries(feeds)
         .select(RUNNER, HORSE, "race_day")
         .dropna()
-        .transform(with_previous, [HORSE], [RUNNER], [key_prefix(MEETING_WIDTH)], [RUNNER])
+        .transform(with_previous, [HORSE], [RUNNER], [key_prefix(MEETING_WIDTH)], [RUNNER], feeds["race_entries"])
         .transform(only_finishers, feeds)
         .selectExpr(RUNNER, "race_day", f"previous.{RUNNER} AS memo_key", "finish <= 3 AS top3")
         .where("memo_key IS NOT NULL")
@@ -56,5 +56,5 @@ def comment_signal_model(
     )
     stages = [HashingTF(inputCol="grams", outputCol="features", numFeatures=HASHED_FEATURES, binary=True), NaiveBayes()]
     past, later = holdout.split(examples, holdout_from)
-    scored = holdout.fit(Pipeline(stages=stages), past).transform(later)
+    scored = holdout.fit_classifier(Pipeline(stages=stages), past).transform(later)
     return scored.select(RUNNER, "memo_key", "top3", holdout.positive_probability().alias("score"))

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,16 @@ def fit(pipeline: Pipeline, examples: DataFrame) -> PipelineModel:
     return pipeline.fit(examples)
 
 
+def fit_classifier(pipeline: Pipeline, examples: DataFrame) -> PipelineModel:
+    """Fit to a `label` of 0 or 1. Without examples of both, every row gets the smoothed share of the ones."""
+    count, ones = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if 0 < ones < count:
+        return pipeline.fit(examples)
+    share = (ones + 1) / (count + 2)
+    constant = SQLTransformer(statement=f"SELECT *, {1 - share}D AS chance_0, {share}D AS chance_1 FROM __THIS__")
+    return PipelineModel([constant, VectorAssembler(inputCols=["chance_0", "chance_1"], outputCol="probability")])
+
+
 def positive_probability() -> Column:
     """The chance of the label 1 in the output of a classifier."""
     return vector_to_array(F.col("probability"))[1]

@@ -21,6 +21,7 @@ from paddock.models import holdout
 from paddock.operators.joins import lookup
 from paddock.session import materialize, work_folder
 from paddock.sources.feeds import Feeds, Source
+from paddock.sources.files import Folder, NewFolder
 
 # Workout trend codes from strongly up to down.
 TREND_SCORES = {"1": 2, "4": 1, "2": 0, "5": -1, "3": -2}
@@ -98,7 +99,7 @@ def fit_win_model(features: DataFrame) -> PipelineModel:
         LogisticRegression(family="binomial", regParam=0.001, tol=1e-5),
     ]
     examples = features.where("finish >= 1").withColumn("label", F.expr("if(finish = 1, 1D, 0D)"))
-    return holdout.fit(Pipeline(stages=stages), examples)
+    return holdout.fit_classifier(Pipeline(stages=stages), examples)
 
 
 def score_races(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -108,15 +109,34 @@ def score_races(model: PipelineModel, features: DataFrame) -> DataFrame:
     return weighted.withColumn("win_probability", F.col("weight") / F.sum("weight").over(same_race())).drop("weight")
 
 
+def _save_win_model(spark: SparkSession, model: PipelineModel, target_dir: str) -> None:
+    """Save into a new folder, and only then name it as the next version."""
+    folder, versions = NewFolder(spark, f"{target_dir}/win_model", ""), _model_versions(spark, target_dir)
+    model.save(folder.path)
+    versions.create(f"{len(versions.names()) + 1:08}", folder.name)
+
+
+def _model_versions(spark: SparkSession, target_dir: str) -> Folder:
+    return Folder(spark, f"{target_dir}/win_model/_versions")
+
+
+def load_win_model(spark: SparkSession, target_dir: str) -> PipelineModel:
+    """The newest model that was saved completely."""
+    versions = _model_versions(spark, target_dir)
+    if not versions.names():
+        raise FileNotFoundError(f"no win model in {target_dir}")
+    return PipelineModel.load(f"{target_dir}/win_model/{versions.read(versions.names()[-1])}")
+
+
 def win_probability_model(
     spark: SparkSession, source: Source, target_dir: str | None = None, holdout_from: dt.date = holdout.HOLDOUT_FROM
 ) -> DataFrame:
     """Learn from the races before `holdout_from`, save the model, and score every entry from then on.
 
-    The model goes to `win_model` in the target folder, which must not hold one yet; `PipelineModel.load`
-    and `score_races` apply it to later races.
+    Each run adds a version to `win_model` in the target folder; `load_win_model` and `score_races` apply the
+    newest to later races.
     """
     past, later = holdout.split(materialize(runner_features(Feeds(spark, source)), "win-features"), holdout_from)
     model = fit_win_model(past)
-    model.save(f"{target_dir or work_folder(spark, 'models')}/win_model")
+    _save_win_model(spark, model, target_dir or work_folder(spark, "models"))
     return score_races(model, later).selectExpr(RUNNER, RACE, "win_probability", "finish <=> 1 AS won")

@@ -4,17 +4,16 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from paddock.models.comment_signal import character_grams, comment_signal_model
 from paddock.models.finish_time import finish_time_model
-from paddock.models.win_probability import runner_features, score_races, win_probability_model
+from paddock.models.win_probability import load_win_model, runner_features, score_races, win_probability_model
 from paddock.models.workout_clusters import LAPS, workout_profile_clusters
 from paddock.session import small_frame
 from paddock.sources.feeds import Feeds
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.made_up import entry, runner_key, workout
+from tests.made_up import entry, result, runner_key, workout
 
 CENTRES = ["centre4", "centre3", "centre2", "centre1"]
 
@@ -35,7 +34,7 @@ def test_win_probabilities_beat_an_even_field_and_the_saved_model_repeats_them(s
     assert -np.log(rows.win_probability[rows.won]).mean() <= 0.92 * np.log(races.transform("size")[rows.won]).mean()
 
     later = runner_features(Feeds(spark, data_dirs["sf0.1"])).where("year(race_day) >= 2024")
-    again = score_races(PipelineModel.load(f"{tmp_path}/win_model"), later)
+    again = score_races(load_win_model(spark, str(tmp_path)), later)
     shown = ["race_code_uma", "win_probability"]
     assert_same_rows(again.select(*shown).toArrow(), scored.select(shown))
 
@@ -77,10 +76,28 @@ def test_results_of_the_same_day_change_no_prediction(spark, tmp_path, model, pr
     assert_same_rows(after.select("race_code_uma", predicted).toArrow(), predictions)
 
 
-@pytest.mark.parametrize("model, predicted, statement", PREDICTORS)
-def test_a_model_with_nothing_to_learn_from_says_so(spark, messy_dir, model, predicted, statement):
+def test_a_regression_with_nothing_to_learn_from_says_so(spark, messy_dir):
     with pytest.raises(ValueError, match="no results before"):
-        model(spark, messy_dir, holdout_from=dt.date(2000, 1, 1))
+        finish_time_model(spark, messy_dir, holdout_from=dt.date(2000, 1, 1))
+
+
+@pytest.mark.parametrize("past_finish, score", [("09", 1 / 3), ("01", 2 / 3), (None, 1 / 2)])
+def test_classifiers_without_both_labels_score_all_alike(spark, feeds_in, tmp_path, past_finish, score):
+    keys = [runner_key(day=day) for day in ("20230107", "20230114", "20240106")]
+    source = feeds_in(
+        race_entries=[*(entry(key, ketto_toroku_bango="A") for key in keys), entry(runner_key(2, "20240106"))],
+        runner_results=[result(keys[1], past_finish), result(keys[2], "01")],
+        runner_comments=[{"race_code_uma": key, "comment_next": "次走注意"} for key in keys],
+    )
+    assert [row.score for row in comment_signal_model(spark, source).collect()] == [score]
+    assert [row.win_probability for row in win_probability_model(spark, source, str(tmp_path)).collect()] == [0.5, 0.5]
+
+
+def test_a_second_run_saves_a_newer_model(spark, messy_dir, tmp_path):
+    win_probability_model(spark, messy_dir, str(tmp_path), holdout_from=dt.date(2000, 1, 1))
+    assert not hasattr(load_win_model(spark, str(tmp_path)).stages[-1], "coefficients")
+    win_probability_model(spark, messy_dir, str(tmp_path))
+    assert load_win_model(spark, str(tmp_path)).stages[-1].coefficients.numNonzeros() > 0
 
 
 def test_clusters_are_nearest_ordered_and_explain_half_the_spread(spark, data_dirs):
