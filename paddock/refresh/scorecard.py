@@ -5,11 +5,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions.keys import RUNNER, TRAINER
-from paddock.functions.labels import first_match, named
+from paddock.functions.keys import RUNNER
+from paddock.functions.labels import any_of, first_match, named
 from paddock.operators.joins import lookup
 from paddock.plans import scorecard
 from paddock.plans.scorecard import GROUP
+from paddock.refresh.corrections import Corrections, race_days_of
 from paddock.session import materialize, work_folder
 from paddock.sources.feeds import Feeds, Source
 from paddock.sources.tables import Table
@@ -30,12 +31,19 @@ def _counts(finishers: DataFrame) -> DataFrame:
     return finishers.groupBy(*GROUP).agg(*named(scorecard.finish_counts()))
 
 
-def _affected_groups(feeds: Feeds, as_of: dt.date) -> DataFrame:
-    """The groups of the updated runners. A result cannot change a runner's group, only its finish."""
-    updated = feeds["result_updates"].select(RUNNER).distinct()
-    touched = feeds.on_days_of("result_updates", "race_entries", "race_cards", "race_results")
-    runners = scorecard.runners_from_feeds(touched).join(updated, RUNNER, "left_semi")
-    return scorecard.in_scored_years(scorecard.scored(runners), as_of).select(*GROUP).distinct()
+def adjustments(corrections: Corrections, as_of: dt.date) -> DataFrame:
+    """Per group, what the corrected runners count for now less what they counted for. Only their days are read."""
+    corrected, measures = corrections.pending["result_updates"].select(RUNNER), list(scorecard.finish_counts())
+    days = race_days_of(corrected, RUNNER)
+
+    def signed_counts(feeds: Feeds, sign: int) -> DataFrame:
+        feeds = feeds.on_days(days, "race_entries", "race_cards", "race_results", "runner_results")
+        feeds = feeds.replaced(race_entries=feeds["race_entries"].join(corrected, RUNNER, "left_semi"))
+        return _counts(_counted(feeds, as_of)).withColumns({name: sign * F.col(name) for name in measures})
+
+    both = signed_counts(corrections.after, 1).union(signed_counts(corrections.before, -1))
+    net = both.groupBy(*GROUP).agg(*(F.sum(name).alias(name) for name in measures))
+    return net.where(any_of(F.col(name) != 0 for name in measures))
 
 
 def refresh_scorecard(
@@ -43,7 +51,7 @@ def refresh_scorecard(
 ) -> DataFrame:
     """Store and return the scorecard counts that the result updates change.
 
-    The affected groups are recounted instead of adjusted, so updates that were applied before do no harm.
+    The counts are committed together with the deliveries that they reflect, so no adjustment is made twice.
     """
     feeds = Feeds(spark, source)
     table = counts_table(spark, target_dir or work_folder(spark, "scorecard"), as_of)
@@ -52,20 +60,16 @@ def refresh_scorecard(
     stored = table.read()
     measures = [name for name in stored.columns if name not in GROUP]
 
-    groups = materialize(_affected_groups(feeds, as_of), "affected-groups")
-    merged = feeds.merged("result_updates")
-    stables = lookup(merged["race_entries"], groups.select(TRAINER).distinct(), [TRAINER], "left_semi")
-    recounted = _counts(_counted(merged.replaced(race_entries=stables), as_of))
+    corrections = Corrections(feeds, table, "result_updates")
     action = first_match([(F.isnull("stored"), "inserted"), (F.col(TOTAL) == 0, "deleted")], "updated")
     changes = (
-        lookup(groups, recounted, GROUP)
-        .fillna(0, measures)
-        .transform(lookup, stored.select(*GROUP, F.struct(*measures).alias("stored")), GROUP)
-        .where(F.coalesce(F.struct(*measures) != F.col("stored"), F.col(TOTAL) > 0))
+        lookup(adjustments(corrections, as_of), stored.select(*GROUP, F.struct(*measures).alias("stored")), GROUP)
+        .withColumns({name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in measures})
         .select(*GROUP, action.alias("action"), F.zeroifnull(f"stored.{TOTAL}").alias("total_before"), *measures)
     )
     changes = materialize(changes, "scorecard-changes")
-    if not changes.isEmpty():
+    if corrections.any:
+        unchanged = lookup(stored, changes.select(*GROUP), GROUP, "left_anti")
         remaining = changes.where(F.col(TOTAL) > 0).select(*stored.columns)
-        table.replace(lookup(stored, changes.select(*GROUP), GROUP, "left_anti").unionByName(remaining))
+        table.replace(unchanged.unionByName(remaining), notes=corrections.notes)
     return changes.withColumnRenamed(scorecard.SURFACE, "surface")

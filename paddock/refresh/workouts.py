@@ -7,15 +7,17 @@ from paddock.functions.keys import RUNNER
 from paddock.functions.labels import first_match
 from paddock.plans.marts import WORKOUTS, Build
 from paddock.plans.workouts import workout_rows, write_workouts
-from paddock.sources.feeds import Source, winning_updates
+from paddock.refresh.corrections import Corrections, sync_rows
+from paddock.sources.feeds import Source
 
 
 def apply_entry_updates(build: Build) -> None:
     """Swap all workouts of each updated entry for those of its winning update, which may be fewer."""
-    table, updates = build.table(WORKOUTS), build.feeds["entry_updates"]
-    days = table.days_of(updates)
-    untouched = table.read(days).join(updates.select(RUNNER).distinct(), RUNNER, "left_anti")
-    table.replace_days(untouched.unionByName(workout_rows(winning_updates(updates, RUNNER), build.corrected)), days)
+    table = build.table(WORKOUTS)
+    corrections = Corrections(build.feeds, table, "entry_updates")
+    entries = corrections.pending["entry_updates"]
+    sync_rows(table, entries.select(RUNNER), workout_rows(entries, build.corrected))
+    corrections.mark_applied()
 
 
 def merge_workout_mart(spark: SparkSession, source: Source, target_dir: str | None = None) -> DataFrame:

@@ -1,21 +1,26 @@
 """Each refresh must leave what a full rebuild would, and do nothing when it is run again."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.plans import scorecard
-from paddock.plans.marts import RACES, WORKOUTS, Build
+from paddock.plans.finishers import finisher_rows
+from paddock.plans.marts import FINISHERS, RACES, RUNNERS, WORKOUTS, Build
 from paddock.plans.races import race_rows, write_races
+from paddock.plans.runners import runner_rows
 from paddock.plans.workouts import workout_rows
 from paddock.refresh.previous_starts import features_table, previous_start_features, refresh_previous_start
 from paddock.refresh.race_days import refresh_race_days
+from paddock.refresh.runners import refresh_runner_marts
 from paddock.refresh.scorecard import counts_table, refresh_scorecard
 from paddock.refresh.stored_feed import upsert_entry_updates
 from paddock.refresh.workouts import merge_workout_mart
+from paddock.session import materialize
 from paddock.sources.feeds import Feeds
 from paddock.sources.schemas import AUDIT_STAMPS, UPDATED_FEED
 from paddock.sources.tables import Table
 from tests.comparison import assert_same_rows
-from tests.made_up import card, entry, race_key, result, runner_key, update
+from tests.made_up import card, entry, race_key, result, runner_key, update, workout, write_feeds
 
 
 def assert_holds(table: Table, expected) -> None:
@@ -108,3 +113,74 @@ def test_scorecard_groups_with_null_keys_appear_and_disappear(spark, feeds_in):
         (None, "1", None, "deleted", 1, 0, 0, 0, 0, 0),
         (None, "2", None, "inserted", 0, 1, 0, 0, 0, 1),
     ]
+
+
+def test_corrections_reach_rivals_next_starts_and_partners_and_no_other_day(spark, feeds_in, tmp_path):
+    days = ["20240106", "20240113", "20240120", "20240127", "20240203"]
+    corrected, next_start, asker, bystander, unclocked = (runner_key(day=day) for day in days)
+    rival, issued = runner_key(2, days[0]), "2024-07-01T00:00"
+    source = feeds_in(
+        race_cards=[card(race_key(day)) for day in days],
+        race_entries=[
+            entry(corrected, workout("栗東", "坂", {1: "13.0"}), ketto_toroku_bango="A", bamei="旧名"),
+            entry(rival, workout("栗東", "坂", {1: "12.5"}), ketto_toroku_bango="B"),
+            entry(next_start, ketto_toroku_bango="A"),
+            entry(asker, ketto_toroku_bango="C", chokyo_awase="新名に先着"),
+            entry(bystander, ketto_toroku_bango="D"),
+            entry(unclocked, ketto_toroku_bango="E"),
+        ],
+        runner_results=[result(key, "01") for key in (corrected, next_start, bystander, unclocked)],
+        card_updates=[update(1, issued, card(race_key(days[4]), hasso_jikoku=None))],
+        entry_updates=[
+            update(1, issued, entry(corrected, workout("栗東", "坂", {1: "12.0"}), ketto_toroku_bango="A", bamei="新名"))
+        ],
+        result_updates=[update(1, issued, result(corrected, "00", bataiju="470"))],
+    )
+    statuses = dict(refresh_runner_marts(spark, source, str(tmp_path)).select("race_code_uma", "status").collect())
+    assert {key for key, status in statuses.items() if status == "same"} == {rival, bystander}
+
+    merged = Build(Feeds(spark, source).merged(*UPDATED_FEED), str(tmp_path))
+    runners = materialize(runner_rows(merged), "test")
+    for mart, rebuilt in [(RUNNERS, runners), (FINISHERS, finisher_rows(merged, runners, race_rows(merged)))]:
+        assert_holds(merged.table(mart), rebuilt.drop(*AUDIT_STAMPS))
+        first, last = merged.table(mart).version(1), merged.table(mart).current()
+        assert [folder[-8:] for folder in set(first.folders) & set(last.folders)] == [days[3]]
+
+
+@pytest.mark.parametrize(
+    "refresh", [refresh_race_days, merge_workout_mart, refresh_previous_start, refresh_scorecard, refresh_runner_marts]
+)
+def test_a_replay_or_an_older_delivery_in_a_later_run_writes_nothing(spark, tmp_path, refresh):
+    keys = [runner_key(day=day) for day in ("20220108", "20220115")]
+
+    def rows(version: str) -> dict[str, list]:
+        return {
+            "race_cards": [card(key[:16], kyori=version) for key in keys],
+            "race_entries": [entry(key, workout("栗東", version, kijosha="助手"), chokyoshimei="高橋") for key in keys],
+            "runner_results": [result(key, version, bataiju=version) for key in keys],
+        }
+
+    def source(version: str) -> str:
+        issued = f"2024-07-0{version}T00:00"
+        updates = {name: [update(int(version), issued, rows(version)[feed][0])] for name, feed in UPDATED_FEED.items()}
+        return write_feeds(tmp_path / version, **rows("1"), **updates)
+
+    newer, older, target = source("3"), source("2"), tmp_path / "stored"
+    refresh(spark, newer, str(target))
+    files = set(target.rglob("*"))
+    for late in (newer, older):
+        refresh(spark, late, str(target))
+        assert set(target.rglob("*")) == files
+
+
+def test_a_second_correction_takes_back_the_first(spark, tmp_path):
+    key = runner_key(day="20220108")
+    feeds = {
+        "race_cards": [card(key[:16])],
+        "race_entries": [entry(key, {"flag": "1", "kijosha": "助手"}, chokyoshimei="高橋")],
+        "runner_results": [result(key, "01")],
+    }
+    for finish, counts in [(2, (0, 1, 0, 0, 1)), (3, (0, 0, 1, 0, 1))]:
+        delivered = [update(finish, "2024-07-01T00:00", result(key, str(finish)))]
+        source = write_feeds(tmp_path / str(finish), **feeds, result_updates=delivered)
+        assert refresh_scorecard(spark, source, str(tmp_path)).first()[5:] == counts
