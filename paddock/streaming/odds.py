@@ -1,4 +1,4 @@
-"""Streams over the live odds. Their tables are partitioned by race day, so a batch rewrites today's races."""
+"""Streams over the live odds. Their tables are partitioned by race day, and a batch writes only where it changes one."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +7,9 @@ from pyspark.sql.types import StructType
 from paddock.features import odds
 from paddock.features.runs import entries, with_card
 from paddock.functions.keys import ODDS_RUNNER, RACE, RUNNER, race_day_of, race_of
-from paddock.functions.times import tokyo_instant
+from paddock.functions.times import period_number, tokyo_instant
 from paddock.operators.joins import lookup
-from paddock.session import work_folder
+from paddock.session import materialize, work_folder
 from paddock.sources.feeds import Feeds, Source
 from paddock.sources.tables import Table
 from paddock.streaming.runner import CATCH_UP, Pace, follow
@@ -21,7 +21,7 @@ WINDOW_COLUMNS = """race_code string, window_start timestamp, quotes bigint, run
 ALERT_COLUMNS = """race_code_uma string, first_plunge_at timestamp, odds double, forecast_odds double,
     minutes_to_post bigint, low_odds double"""
 
-MARKET_WINDOW = "10 minutes"
+WINDOW_SECONDS = 600
 PLUNGE_FACTOR = 2
 
 
@@ -38,7 +38,7 @@ def stream_latest_odds(
     latest = _race_day_table(spark, f"{folder}/latest_odds", SNAPSHOT_COLUMNS, "Newest live odds per runner.")
 
     def on_batch(live_odds: DataFrame, number: int) -> None:
-        latest.merge(odds.snapshots(live_odds), odds.latest_snapshots)
+        latest.merge(odds.snapshots(live_odds), ODDS_RUNNER, odds.latest_snapshots)
 
     follow(Feeds(spark, source), "live_odds", f"{folder}/progress/latest_odds", on_batch, pace)
     return latest.read()
@@ -47,7 +47,7 @@ def stream_latest_odds(
 def market_windows(quotes: DataFrame) -> DataFrame:
     """Per race and window of announcement time: the activity, and the runner with the shortest quote."""
     return (
-        quotes.groupBy(race_of(ODDS_RUNNER).alias(RACE), F.window("announced_at", MARKET_WINDOW))
+        quotes.groupBy(race_of(ODDS_RUNNER).alias(RACE), F.window("announced_at", f"{WINDOW_SECONDS} seconds"))
         .agg(
             F.count("*").alias("quotes"),
             F.size(F.collect_set(ODDS_RUNNER)).alias("runners"),
@@ -60,20 +60,34 @@ def market_windows(quotes: DataFrame) -> DataFrame:
     )
 
 
+def _in_windows_of(quotes: DataFrame, others: DataFrame) -> DataFrame:
+    """The quotes that share race and window with one of the others."""
+    place = {RACE: race_of(ODDS_RUNNER), "period": period_number("announced_at", WINDOW_SECONDS)}
+    touched = others.withColumns(place).select(*place).distinct()
+    return lookup(quotes.withColumns(place), touched, list(place), "left_semi").drop(*place)
+
+
 def stream_odds_windows(
     spark: SparkSession, source: Source, target_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep and return each race's favourite and market activity in ten-minute windows.
 
-    Counts cannot be adjusted without knowing which quotes they include, so the quotes are stored too.
+    Counts cannot be adjusted without knowing which quotes they include, so the quotes are stored too. A batch
+    appends those that are new or lower, and recomputes only the windows that it has a quote in.
     """
     folder = target_dir or work_folder(spark, "odds-windows")
-    quotes = _race_day_table(spark, f"{folder}/quotes", QUOTE_COLUMNS, "One quote per runner and time.")
+    quotes = _race_day_table(spark, f"{folder}/quotes", QUOTE_COLUMNS, "Prices; the least of a time is the quote.")
     windows = _race_day_table(spark, f"{folder}/odds_windows", WINDOW_COLUMNS, "Market per race and window.")
 
     def on_batch(live_odds: DataFrame, number: int) -> None:
-        days = quotes.merge(odds.usable_prices(live_odds), odds.quotes)
-        windows.replace_days(market_windows(quotes.read(days)), days)
+        arrived = materialize(odds.quotes(odds.usable_prices(live_odds)), "quotes")
+        days = quotes.days_of(arrived)
+        held = _in_windows_of(quotes.read(days), arrived)
+        current = odds.quotes(held.union(arrived))
+        new = materialize(current.subtract(held), "quotes")
+        if not new.isEmpty():
+            quotes.append(new)
+        windows.update(market_windows(current), days, RACE, "window_start")
 
     follow(Feeds(spark, source), "live_odds", f"{folder}/progress/odds_windows", on_batch, pace)
     return windows.read()
@@ -125,9 +139,8 @@ def stream_odds_plunges(
 
     def on_batch(live_odds: DataFrame, number: int) -> None:
         prices = odds.usable_prices(live_odds).withColumnRenamed(ODDS_RUNNER, RUNNER)
-        days = alerts.days_of(prices)
-        found = plunges(prices, feeds.on_days(days, *static))
-        alerts.replace_days(earliest_alerts(alerts.read(days).unionByName(found)), days)
+        found = plunges(prices, feeds.on_days(alerts.days_of(prices), *static))
+        alerts.merge(materialize(earliest_alerts(found), "alerts"), RUNNER, earliest_alerts)
 
     follow(feeds, "live_odds", f"{folder}/progress/odds_plunges", on_batch, pace)
     return alerts.read()

@@ -4,6 +4,8 @@ import datetime as dt
 import random
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,11 +14,11 @@ from paddock.plans.marts import Build
 from paddock.sources.feeds import Feeds
 from paddock.sources.job_log import Watch
 from paddock.sources.tables import Table
-from paddock.streaming import refresh
+from paddock.streaming import odds, refresh
 from paddock.streaming.runner import Pace
 from tests import made_up
 from tests.comparison import assert_matches_sql
-from tests.made_up import at, load_event
+from tests.made_up import at, load_event, runner_key
 
 JOBS = all_jobs()
 
@@ -63,6 +65,42 @@ def test_stop_crash_and_resume(spark, tmp_path, monkeypatch, name, followed, sta
     assert_matches_sql(run(), source, f"streaming/{statement}")
 
 
+def test_a_new_quote_recomputes_one_window_and_a_repeat_writes_nothing(spark, feeds_in, tmp_path, monkeypatch):
+    def quote(race: int, minute: int, price: str = "2.0") -> dict:
+        time = at(f"2024-01-07T12:{minute:02}+09:00")
+        return {"race_uma_code": runner_key(race=race), "tansho_odds": price, "happyo_tsukihi_jifun": time}
+
+    def run_all() -> set:
+        for name in ("stream_odds_windows", "stream_latest_odds", "stream_odds_plunges"):
+            assert not JOBS[name](spark, source, str(tmp_path / "stored")).isEmpty()
+        return set(tmp_path.glob("stored/*/_versions/*"))
+
+    quotes = [quote(race, minute) for race in (10, 11) for minute in range(0, 60, 5)]
+    source = feeds_in(
+        live_odds=quotes,
+        race_cards=[made_up.card(made_up.race_key())],
+        race_entries=[made_up.entry(runner_key())],
+        forecast_odds=[{"race_uma_code": runner_key(), "yosou_tan_odds": "9.0"}],
+    )
+    versions = run_all()
+    made_up.deliver(source, "live_odds", [*quotes, quote(11, 5, "3.0")])
+    assert run_all() == versions
+
+    regrouped, market_windows = [], odds.market_windows
+    monkeypatch.setattr(odds, "market_windows", lambda rows: regrouped.append(rows.count()) or market_windows(rows))
+    for minute in (21, 22, 41):
+        made_up.deliver(source, "live_odds", [quote(11, minute)])
+    windows = odds.stream_odds_windows(spark, source, str(tmp_path / "stored"), Pace(files_per_batch=1))
+    assert sorted(regrouped) == [3, 3, 4]
+    assert_matches_sql(windows, source, "streaming/odds_windows")
+
+
+def test_odds_may_arrive_as_numbers(spark, tmp_path):
+    numbers = {"race_uma_code": [runner_key()], "tansho_ninkijun": [2], "tansho_odds": [3.5]}
+    pq.write_table(pa.table(numbers | {"happyo_tsukihi_jifun": [at("2024-01-07T00:00")]}), tmp_path / "live_odds.parquet")
+    assert odds.stream_latest_odds(spark, str(tmp_path)).select("odds", "popularity").collect() == [(3.5, 2)]
+
+
 def test_a_late_event_joins_two_bursts_across_the_end_of_a_month(spark, feeds_in, tmp_path):
     times = [at("2024-01-31T23:56") + dt.timedelta(seconds=300 * step) for step in range(3)]
     source = feeds_in(job_log=[load_event(1, times[0]), load_event(2, times[2])])
