@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.exports.delivery import ExportFailed, export_changes
 from paddock.exports.specs import EXPORTS
 from paddock.jobs import all_jobs, summary
-from paddock.plans.marts import Build, register_views
+from paddock.plans.marts import Build, publish_names
 from paddock.plans.rebuild import RebuildFailed, rebuild_all_marts
-from paddock.session import build_session
+from paddock.session import build_session, scratch_scope
 from paddock.sources.feeds import Environment, Feeds
 from paddock.sources.job_log import REBUILD_TRIGGERS, Watch
 from paddock.sources.tables import SchemaError
@@ -77,14 +77,21 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """query the stored tables by name with Spark SQL"""
-    register_views(spark, args.target)
-    _deliver(spark.sql(args.query), args.output)
+    reader = spark.newSession()
+    reader.catalog.setCurrentDatabase(publish_names(reader, args.target))
+    _deliver(reader.sql(args.query), args.output)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """show the current tables under a namespace of Spark's catalog"""
+    publish_names(spark, args.target, args.namespace)
 
 
 _OPTIONS = {
     "source": {"help": "folder of the feeds, each stored as NAME.parquet"},
     "odds": {"help": "folder of the odds feeds, if they are not beside the others"},
     "target": {"help": "folder of the stored tables"},
+    "namespace": {"help": "namespace of the tables' names, one per environment"},
     "export-dir": {"help": "folder of the delivered files and the export state"},
     "output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
     "as-of": {"type": dt.date.fromisoformat, "help": "the scorecard covers the three years before this day's"},
@@ -114,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("rebuild", _rebuild, "source target", "odds as-of run-time corrected")
+    add("publish", _publish, "target namespace", "")
     add("export", _export, "target export-dir", "tables")
     add("watch", _watch, "source target export-dir", "odds dataset watched tables interval corrected")
     run = add("run", _run, "source", "odds target as-of interval output")
@@ -133,7 +141,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.action(SparkSession.getActiveSession() or build_session(), args)
+        with scratch_scope():
+            args.action(SparkSession.getActiveSession() or build_session(), args)
     except (SchemaError, RebuildFailed, ExportFailed, UsageError, FileNotFoundError, AnalysisException) as error:
         log.error("%s", error, exc_info=error.__cause__)
         return 1

@@ -1,6 +1,7 @@
 """The six analysis tables as stored objects: name, layout, description and partitioning."""
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -13,7 +14,9 @@ from paddock.functions.labels import Columns
 from paddock.functions.times import now, today_in_tokyo
 from paddock.plans import layouts
 from paddock.session import work_folder
+from paddock.sources.catalog import publish
 from paddock.sources.feeds import Feeds, Source
+from paddock.sources.files import Folder
 from paddock.sources.schemas import AUDIT_STAMPS
 from paddock.sources.tables import Table
 
@@ -65,12 +68,21 @@ SCORECARD = Mart(
 MARTS = (SCHEDULE, RACES, RUNNERS, WORKOUTS, FINISHERS, SCORECARD)
 
 
-def register_views(spark: SparkSession, target_dir: str) -> None:
-    """Make the tables built so far available to `spark.sql` by name, as they are stored now."""
+def publish_names(spark: SparkSession, target_dir: str, namespace: str | None = None, tidy: bool = False) -> str:
+    """Make the tables built so far readable in SQL as `namespace.NAME`, and return the namespace.
+
+    The default namespace is derived from the target, so environments cannot collide. With `tidy`, the data that this
+    process wrote and the names no longer show is removed; give a target one namespace only.
+    """
+    address = Folder(spark, target_dir).uri
+    namespace = namespace or f"paddock_{hashlib.sha256(address.encode()).hexdigest()[:12]}"
     for mart in MARTS:
         table = mart.table(spark, target_dir)
         if table.exists():
-            table.read().createOrReplaceTempView(mart.name)
+            publish(table, namespace, mart.name)
+        if tidy:
+            table.remove_unused()
+    return namespace
 
 
 @dataclass(frozen=True)
