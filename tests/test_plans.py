@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from paddock.jobs import all_jobs
 from paddock.plans import scorecard
 from paddock.plans.marts import Build
-from paddock.plans.runners import contributions, runners_by_day
+from paddock.plans.runners import runners_by_day
 from paddock.plans.slices import DaySlices
 from paddock.sources.feeds import Feeds
 from paddock.sources.tables import table_settings
@@ -28,10 +29,22 @@ def shuffles(plan: str) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((?:coalesce\()?(\w+)#", plan)
 
 
+# These broadcast a table after measuring it.
+MEASURED_BROADCASTS = {"finisher_view", "mine_betting_angles"}
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_cross_join_python_or_forced_broadcast(spark, messy_dir, name):
-    plan = executed_plan(JOBS[name](spark, messy_dir))
-    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas|BroadcastExchange", plan)
+def test_no_cross_join_python_or_forced_broadcast(spark, messy_dir, monkeypatch, name):
+    stored_plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments):
+        stored_plans.append(executed_plan(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    plan = "\n".join([executed_plan(JOBS[name](spark, messy_dir)), *stored_plans])
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas", plan)
+    assert ("BroadcastExchange" in plan) == (name in MEASURED_BROADCASTS)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
@@ -49,9 +62,11 @@ def test_all_windows_of_the_tip_marks_share_one_shuffle(spark, messy_dir):
 def test_the_wide_entry_is_scanned_and_shuffled_once_for_the_runner_table(spark, messy_dir):
     build = Build.of(spark, messy_dir)
     with table_settings(spark):
-        plan = executed_plan(runners_by_day(build, contributions(build)), "formatted")
+        plan = executed_plan(runners_by_day(build), "formatted")
     assert sum("banushimei" in schema for schema in re.findall("ReadSchema: .*", plan)) == 1
     assert sum("banushimei" in columns for columns in re.findall(r"Exchange\nInput .*", plan)) == 1
+    assert len(re.findall(r"Exchange\nInput", plan)) <= 20
+    assert len(re.findall(r"Location: .*race_entries", plan)) <= 4
 
 
 def test_slices_split_a_large_day_evenly_but_never_a_race(spark):
