@@ -22,6 +22,10 @@ TOKEN_ID = np.dtype("<u4")
 MAX_KNOWN_WORDS = 690_000
 WORDS_PER_CALL = 1000
 
+# Latin letters and at most one closing mark: no normalisation or special token can join or change these.
+MARKS = ".,"
+PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{MARKS}]?$"
+
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
 PIECE = pa.struct({"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"})
 
@@ -32,7 +36,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class _Encoder:
-    """Turns texts into ids. If the tokenizer only splits at white space and drops it, each word is tokenised once."""
+    """Turns texts into ids. If the tokenizer only splits at white space and drops it, each word is tokenised once.
+
+    If it also ignores case and splits off closing marks, the variants of a plain word share that one result.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer, self.known = Tokenizer.from_str(definition), {}
@@ -40,6 +47,7 @@ class _Encoder:
         self.tokenizer.no_padding()
         probe = " Of the\tsame,\n\n2 \x0b\x0c\r words "
         self.by_word = self._whole([probe])[0] == b"".join(self._whole(probe.split()))
+        self.folds = self._whole(["Über. THE, end"]) == self._whole(["über . the , end"])
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         encodings = (self.tokenizer.encode(text, add_special_tokens=False) for text in texts)
@@ -53,16 +61,28 @@ class _Encoder:
             bounds = np.searchsorted(encoding.word_ids, np.arange(len(part) + 1)) * TOKEN_ID.itemsize
             yield from (ids[first:last] for first, last in pairwise(bounds.tolist()))
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self.by_word:
-            return self._whole(texts.fill_null("").to_pylist())
-        words = split_words(texts)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
+    def _remembered(self, words: pa.Array) -> pa.Array:
+        distinct = words.dictionary_encode()
+        spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
         ids = np.array(list(map(self.known.get, spellings)), object)
         new = np.flatnonzero(np.equal(ids, None))
         ids[new] = np.fromiter(self._each(spellings[new].tolist()), object, len(new))
         self.known.update(islice(zip(spellings[new], ids[new]), MAX_KNOWN_WORDS - len(self.known)))
-        by_text = pa.LargeListArray.from_arrays(words.bounds, pa.array(ids, pa.binary()).take(words.codes))
+        return pa.array(ids, pa.binary()).take(distinct.indices)
+
+    def _folded(self, words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words, PLAIN_WORD)
+        stems = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(words, MARKS)), words)
+        closed_by = pc.make_struct(*(pc.and_(plain, pc.ends_with(words, mark)) for mark in MARKS))
+        closing = pc.case_when(closed_by, *self._whole(list(MARKS)), b"")
+        return pc.binary_join_element_wise(self._remembered(stems), closing, b"")
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        if not self.by_word:
+            return self._whole(texts.fill_null("").to_pylist())
+        words = split_words(texts)
+        ids = self._folded(words.vocabulary) if self.folds else self._remembered(words.vocabulary)
+        by_text = pa.LargeListArray.from_arrays(words.bounds, ids.take(words.codes))
         return pc.binary_join(by_text, b"").to_pylist()
 
 

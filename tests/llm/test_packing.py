@@ -14,6 +14,7 @@ from paddock.llm.tokens import cut_into_pieces, tokenizer_file
 from tests.llm.made_up import Writer, frame, write_tables
 
 AWKWARD_TEXTS = ["It's ΟΔΟΣ e\u0301 \u0301e 1234 don't\u3000stop <|endoftext|>x", "\u00a0 \u2003"]
+AWKWARD_TEXTS += ["İ. ÀÞßÿ, <|ENDOFTEXT|> <|endoftext|>. a.. b., . , Word. WORD word"]
 AT_THE_LIMIT = ["a " * 2047, "a " * 2048]
 
 
