@@ -222,7 +222,7 @@ class Table:
         self.replace_days(self.read(crowded), crowded)
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced versions, replaced days and failed writes, which the current version does not read."""
+        """The folders of replaced versions, replaced days and failed writes: all that the current version lacks."""
         version = self.current()
         used = set(version.folders) if version else set()
         partly_used = {folder.partition("/")[0] for folder in used} - used

@@ -97,7 +97,8 @@ def test_a_new_quote_recomputes_one_window_and_a_repeat_writes_nothing(spark, fe
 
 def test_odds_may_arrive_as_numbers(spark, tmp_path):
     numbers = {"race_uma_code": [runner_key()], "tansho_ninkijun": [2], "tansho_odds": [3.5]}
-    pq.write_table(pa.table(numbers | {"happyo_tsukihi_jifun": [at("2024-01-07T00:00")]}), tmp_path / "live_odds.parquet")
+    numbers["happyo_tsukihi_jifun"] = [at("2024-01-07T00:00")]
+    pq.write_table(pa.table(numbers), tmp_path / "live_odds.parquet")
     assert odds.stream_latest_odds(spark, str(tmp_path)).select("odds", "popularity").collect() == [(3.5, 2)]
 
 

@@ -275,7 +275,8 @@ def test_a_name_is_ambiguous_only_after_its_second_horse_appears(spark, feeds_in
 
 def test_silent_writes_wait_for_the_next_rebuild(spark, feeds_in):
     rebuild = at("2024-02-01T00:00+09:00")
-    comments = [load_event(n, rebuild + dt.timedelta(seconds=s), "runner_comments") for n, s in enumerate((-90.9, 0, 1))]
+    times = [rebuild + dt.timedelta(seconds=seconds) for seconds in (-90.9, 0, 1)]
+    comments = [load_event(number, time, "runner_comments") for number, time in enumerate(times)]
     expected = [("runner_comments", "2024-01", 1, 0, 90, 90.0), ("runner_comments", "2024-02", 2, 1, 0, 0.0)]
     source = feeds_in(job_log=[load_event(9, rebuild), *comments, *comments])
     assert_rows(JOBS["unwatched_feed_staleness"](spark, source), expected)
@@ -320,6 +321,6 @@ def test_angles_are_all_frequent_combinations_in_the_finisher_table(spark, messy
         return len(period), sum(won for won, _ in period), sum(yen for _, yen in period) / stake if stake else None
 
     frequent = {angle: periods for angle, periods in runs.items() if len(periods[0]) >= 30}
-    expected = [("&".join(angle), len(angle), *record(past), *record(later)) for angle, (past, later) in frequent.items()]
+    expected = [("&".join(met), len(met), *record(past), *record(later)) for met, (past, later) in frequent.items()]
     assert max(map(len, frequent)) >= 3
     assert_rows(JOBS["mine_betting_angles"](spark, messy_dir), expected)
