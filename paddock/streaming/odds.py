@@ -1,4 +1,4 @@
-"""Streams over the live odds. Their tables are partitioned by race day, and a batch writes only where it changes one."""
+"""Streams over the live odds. Their tables are partitioned by race day; a batch writes only the days it changes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
