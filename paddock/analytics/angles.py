@@ -28,10 +28,12 @@ MEASURES = {"starts": "1L", "wins": "if(finish = 1, 1L, 0L)", "paid": "matched_w
 
 def _conditions() -> Columns:
     """Each trait of a finisher as `COLUMN=VALUE`, or null, in the order of an angle's text."""
+    # As in the finisher table, a race at an unlisted venue lends its runners no attributes.
+    listed = F.col(VENUE).isin(*codes.VENUES)
     traits = {
         "keibajo_name": decode(VENUE, codes.VENUE_NAME),
-        "track_code1_dirtsiba_label": F.col("surface"),
-        "kyori_kubun": distance_band("distance"),
+        "track_code1_dirtsiba_label": F.when(listed, F.col("surface")),
+        "kyori_kubun": F.when(listed, distance_band("distance")),
         "waku_kubun": profile.gate_position(),
         "bataiju_kubun": band(integer("bataiju"), WEIGHT_BANDS),
         "zensou_kankaku": profile.layoff_columns()["zensou_kankaku"],
