@@ -85,6 +85,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def partitioned(rows: DataFrame, min_tasks: int, *keys: Column | str) -> DataFrame:
+    """Shuffle by `keys` into the session's shuffle partitions, or into `min_tasks` if the data need more."""
+    if min_tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(min_tasks, *keys)
+    return rows.repartition(*keys)
+
+
 def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 

@@ -7,6 +7,7 @@ that go to the same group into one compressed *parcel*, and Spark repartitions t
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
+from math import ceil
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from paddock.llm.corpus import partitioned
 from paddock.llm.words import runs
 
 PARCEL_COLUMNS = "`group` long, n_records long, payload binary"
@@ -24,6 +26,9 @@ FAN_OUT = 1024
 
 CHUNK_RECORDS = 1_250_000
 
+# Groups of about a million records each, so a task receives a few hundred megabytes.
+GROUPS_PER_TASK = 24
+
 
 class Route(NamedTuple):
     """How records, which are NumPy structured arrays, are dealt into groups numbered from 0."""
@@ -100,8 +105,11 @@ def _relay(route: Route, stride: int, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def deliver(parcels: DataFrame, route: Route) -> DataFrame:
-    """Bring together the parcels of each group, ready for `route.unpack`."""
+    """Bring together the parcels of each group, ready for `route.unpack`.
+
+    Where the session's shuffle partitions would each get over `GROUPS_PER_TASK` groups, more are used.
+    """
     for stride in route.strides()[1:]:
         parcels = parcels.hint("rebalance", "group").sortWithinPartitions("group")
         parcels = parcels.mapInArrow(partial(_relay, route, stride), PARCEL_COLUMNS)
-    return parcels.repartition("group").sortWithinPartitions("group")
+    return partitioned(parcels, ceil(route.n_groups / GROUPS_PER_TASK), "group").sortWithinPartitions("group")
