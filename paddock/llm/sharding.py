@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.corpus import frugal_settings, read_table, stored, unused_name, with_fields
+from paddock.llm.corpus import frugal_settings, partitioned, read_table, stored, unused_name, with_fields
 from paddock.operators.joins import broadcast_if_small, lookup
 from paddock.session import discard, work_folder
 
@@ -25,6 +25,9 @@ BITS_PER_PASS = 12
 # Some tens of megabytes. A larger directory is joined by shuffle.
 MAX_BROADCAST_SLOTS = 300_000
 
+# The text that one task writes on average, at most.
+BYTES_PER_TASK = 256 << 20
+
 
 def _address(keys: Sequence[str]) -> Column:
     """The number of the deepest bucket that the row could be in."""
@@ -100,7 +103,10 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, keys: Sequence[
     A null text has no bytes, and a null key hashes like any other value. Other columns are kept unless a result has
     their name. An empty table has no shards.
     """
-    shards = plan_shards(docs, max_bytes, keys)
+    return _placed(docs, plan_shards(docs, max_bytes, keys), max_bytes, keys)
+
+
+def _placed(docs: DataFrame, shards: DataFrame, max_bytes: int, keys: Sequence[str]) -> DataFrame:
     n_shards, deepest = shards.agg(F.count("*"), F.max("depth")).first()
     # A few very deep shards must not double the directory again and again.
     bits = min(deepest or 0, n_shards.bit_length())
@@ -123,10 +129,17 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, keys: Sequence[
 def write_shards(
     docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES, keys: Sequence[str] = DEFAULT_KEYS
 ) -> DataFrame:
-    """Store each shard of `assign_shards` as one Parquet file in a new folder, and return the stored rows."""
-    spark, assigned = docs.sparkSession, assign_shards(docs, max_bytes, keys)
+    """Store each shard of `assign_shards` as one Parquet file in a new folder, and return the stored rows.
+
+    The writing tasks grow in number with the text. An `oversized` shard may hold any share of it, so its rows are
+    not brought together: it gets up to one file for each partition that they come from.
+    """
+    spark, shards = docs.sparkSession, plan_shards(docs, max_bytes, keys)
+    assigned = _placed(docs, shards, max_bytes, keys)
+    n_tasks = (shards.agg(F.sum("n_bytes")).first()[0] or 0) // BYTES_PER_TASK + 1
+    by_shard = partitioned(assigned, n_tasks, "shard_id", F.when(F.col("oversized"), F.spark_partition_id()))
     with frugal_settings(spark):
-        assigned.repartition("shard_id").write.partitionBy("shard_id").parquet(folder, compression="zstd")
+        by_shard.write.partitionBy("shard_id").parquet(folder, compression="zstd")
     return spark.read.schema(assigned.schema).parquet(folder)
 
 

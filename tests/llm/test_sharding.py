@@ -46,3 +46,23 @@ def test_stored_shards_hold_every_row_in_one_file_each(spark, tmp_path):
 def test_a_small_corpus_is_one_shard(spark, tmp_path):
     rows = shard_documents(spark, write_tables(tmp_path, [(1, "né"), (2, None)])).collect()
     assert sorted(rows) == [(1, 1, "", 3, 3, False), (2, 1, "", 0, 3, False)]
+
+
+def test_a_flood_of_equal_rows_is_written_by_several_tasks(spark, tmp_path, settings):
+    # Partitions as small as these would be merged into one task.
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    flooded = F.col("id") % 3 == 0
+    docs = spark.range(0, 900, 1, 12).select(F.when(~flooded, F.col("id")).alias("doc_id"), F.lit("same").alias("text"))
+    rows = write_shards(docs, str(tmp_path / "shards"), max_bytes=400)
+    files = rows.groupBy("oversized", "shard_id", "_metadata.file_path").count().collect()
+    flood = [file["count"] for file in files if file.oversized]
+    assert sum(flood) == 300 and max(flood) <= 150
+    assert len({file.shard_id for file in files if not file.oversized}) == len(files) - len(flood)
+
+
+def test_more_text_is_written_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "BYTES_PER_TASK", 100)
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("same").alias("text"))
+    rows = write_shards(docs, str(tmp_path / "shards"), max_bytes=100)
+    tasks = {path.rpartition("/part-")[2][:5] for path in rows.inputFiles()}
+    assert rows.count() == 1000 and len(tasks) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
