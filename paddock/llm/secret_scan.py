@@ -41,6 +41,7 @@ MAX_DECODINGS = 3
 WORTH_A_LOOK = r"(?i:passw|secret|token|api_?key)|AKIA|-----BEGIN|[\w+/-]{32}"
 
 Span = tuple[str, int, int]
+SECRETS = "array<struct<kind: string, start: int, end: int>>"
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -105,23 +106,33 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     scanned on its own, whatever its id. Other columns are kept unless named `secrets`. An empty table gives an
     empty result.
     """
-    scan = F.arrow_udf(_scan, "array<struct<kind: string, start: int, end: int>>")
+    scan = F.arrow_udf(_scan, SECRETS)
     return with_fields(docs, F.struct(scan("text").alias("secrets")))
 
 
+def _masked(text: str, spans: list[dict], mask: str) -> str:
+    kept, end = [], 0
+    for span in spans:
+        if span["start"] >= end:
+            kept.append(text[end : span["start"]])
+        end = max(end, span["end"])
+    return mask.join([*kept, text[end:]])
+
+
 def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """`find_secrets`, with each stretch of overlapping findings in `text` replaced by `mask`."""
+    """`find_secrets`, with each stretch of overlapping findings in `text` replaced by `mask`.
 
-    def hide(done: Column, span: Column) -> Column:
-        before = F.col("text").substr(done["end"] + 1, span["start"] - done["end"])
-        text = F.when(span["start"] < done["end"], done["text"]).otherwise(F.concat(done["text"], before, F.lit(mask)))
-        return F.struct(text.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+    A text is copied once, however many findings it has.
+    """
 
-    def with_rest(done: Column) -> Column:
-        return F.concat(done["text"], F.substr("text", done["end"] + 1))
+    @F.arrow_udf(f"text string, secrets {SECRETS}")
+    def hide(texts: pa.Array) -> pa.Array:
+        found = _scan(texts)
+        pairs = zip(texts.to_pylist(), found.to_pylist())
+        masked = pa.array([_masked(text, spans, mask) if spans else text for text, spans in pairs], texts.type)
+        return pa.record_batch({"text": masked, "secrets": found}).to_struct_array()
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return find_secrets(docs).withColumn("text", F.aggregate("secrets", nothing, hide, with_rest))
+    return with_fields(docs, hide("text"))
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -102,3 +102,11 @@ def test_masking_merges_overlapping_findings(spark):
     texts = [f'é token = "{"ab" * 20}" and AKIA{"X" * 16}.', "nothing", None]
     found = by_id(mask_secrets(frame(spark, list(enumerate(texts))), "?"))
     assert [found[doc_id]["text"] for doc_id in range(3)] == ['é ?" and ?.', "nothing", None]
+
+
+def test_masking_a_dump_of_credentials(spark):
+    # The passwords are made up for the test.
+    dump = "".join(f"é{number} password=made-up-{number}\n" for number in range(60_000))
+    masked = by_id(mask_secrets(frame(spark, [(1, dump)]), "?"))[1]
+    assert masked["text"].splitlines() == [f"é{number} ?" for number in range(60_000)]
+    assert len(masked["secrets"]) == 60_000
