@@ -9,13 +9,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.corpus import WORD, read_table, stored
+from paddock.llm.corpus import WORD, frugal_settings, read_table, stored
 from paddock.llm.decontamination import find_benchmark_items
 from paddock.llm.jaccard_join import jaccard_join
 from paddock.llm.line_dedup import remove_repeated_chunks
 from paddock.llm.packing import packing_layout
 from paddock.llm.quality import assess_quality
-from paddock.session import discard
+from paddock.session import discard, scratch_scope
+from paddock.sources.files import Folder
+from paddock.sources.tables import Table
 
 Operator = Callable[[DataFrame], DataFrame]
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -67,3 +69,22 @@ def run_stages(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Sta
         previous, docs = docs, stored(stage(spark, docs, sf_dir), name)
         discard(previous)
     return docs
+
+
+def resume_stages(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]], target_dir: str) -> DataFrame:
+    """`run_stages`, keeping each stage's result in `target_dir` and skipping those that an earlier call finished.
+
+    A run that loses its whole application thus repeats one stage at most. A stage's scratch data is removed when it
+    ends. Results that came from another input folder or through other stages are refused; a change of the documents
+    within the folder is not noticed and needs a new target.
+    """
+    docs, origin = read_table(spark, sf_dir, "documents"), [Folder(spark, sf_dir).uri]
+    for number, (name, stage) in enumerate(stages, 1):
+        result = Table(spark, f"{target_dir}/{number}_{name}")
+        if not result.exists():
+            with scratch_scope(), frugal_settings(spark):
+                result.replace(stage(spark, docs, sf_dir), notes={"origin": origin})
+        elif result.current().notes.get("origin") != origin:
+            raise ValueError(f"{result.path} was made from other documents or by other stages")
+        docs, origin = result.read(), [*origin, name]
+    return docs
