@@ -13,7 +13,7 @@ from paddock.llm.quality import assess_quality
 from paddock.llm.secret_scan import find_secrets
 from paddock.llm.sharding import assign_shards
 from paddock.llm.substring_dedup import remove_repeated_passages
-from tests.llm.made_up import Writer, frame
+from tests.llm.made_up import Writer, by_id, frame
 
 TEXT = "\n".join(Writer(1).lines(3))
 ROWS = [(1, TEXT), (1, TEXT), (2, TEXT), (2, TEXT), (None, TEXT), (0, TEXT), (0, "another"), (3, None), (None, None)]
@@ -53,3 +53,24 @@ def test_every_row_comes_back_with_its_columns(spark, name):
 def test_nothing_to_work_on(spark, name, rows):
     operator, result, _ = OPERATORS[name]
     assert len(operator(frame(spark, rows, partitions=1)).toArrow()[result]) == len(rows)
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_the_end_of_a_very_long_text_counts(spark, name):
+    operator, result, _ = OPERATORS[name]
+    writer = Writer(2)
+    # The password is made up for the test.
+    ending = "\n".join([*writer.lines(12), TEXT, "password=not-a-real-one"])
+    many_lines, one_line = "\n".join(writer.lines(20_000)), writer.prose(200_000)
+    texts = [ending, f"{many_lines}\n{ending}", f"{one_line}\n{ending}"]
+    found = by_id(operator(frame(spark, list(enumerate(texts)))).select("doc_id", result))
+    exact = {
+        "n_words": lambda text: len(text.split()),
+        "n_known": lambda text: len(text.split()) + 1,
+        "n_removed": lambda text: len(ending.split()),
+        "n_links": lambda text: 0,
+        "n_bytes": len,
+    }
+    for doc_id in (1, 2):
+        value = found[doc_id][result]
+        assert value == exact[result](texts[doc_id]) if result in exact else value
