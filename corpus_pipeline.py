@@ -13,6 +13,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The place in the training sequences of every piece of the documents that pass all stages."""
+def run(spark: SparkSession, sf_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The place in the training sequences of every piece of the documents that pass all stages.
+
+    With `target_dir`, each stage's result is kept there, and a run that was cut off goes on where it stopped.
+    """
+    if target_dir:
+        return stages.resume_stages(spark, sf_dir, STAGES, target_dir)
     return stages.run_stages(spark, sf_dir, STAGES)
