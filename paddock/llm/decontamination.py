@@ -8,7 +8,8 @@ question template cannot make a match. The corpus is only scanned, never shuffle
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,14 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.corpus import read_table, stored, with_fields
+from paddock.llm.hash_arrays import HashArrays, shard_bits_for, share_arrays, write_arrays
+from paddock.llm.parcels import PARCEL_COLUMNS
 from paddock.llm.simhash import HammingIndex, fingerprint, window_fingerprints
-from paddock.llm.words import bounds_of, split_words, text_slices
-from paddock.session import discard
+from paddock.llm.words import bounds_of, small_batches, split_words, text_slices
+from paddock.session import discard, work_folder
+from paddock.sources.files import Folder
 
 # Workers get the benchmark in blocks of about this size, and the corpus is scanned once for each.
 BLOCK_BYTES, BYTES_PER_ITEM = 4 << 20, 256
+BYTES_PER_SHINGLE = 6
 
-# The weight of a shingle that at most one item of the block has. It drops by one whenever their number doubles.
+# The weight of a shingle that at most one item of the benchmark has. It drops by one whenever their number doubles.
 MAX_WEIGHT = 4
 
 # Window sizes keep this many leading binary digits, so a window covers more than 8/9 of its item, and all lengths
@@ -58,22 +63,59 @@ def _window_size(n_shingles: int) -> int:
     return n_shingles >> dropped << dropped
 
 
+def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the texts' shingles, and where each text's start."""
+    words = split_words(texts, _plain)
+    return words.window_hashes(size), bounds_of(words.window_counts(size))
+
+
+def _once_per_item(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.unique(item) for item in np.split(hashes, bounds[1:-1])])
+
+
+def _weight(n_items: np.ndarray) -> np.ndarray:
+    return np.maximum(MAX_WEIGHT - np.log2(np.maximum(n_items, 1)).astype(np.int8), 1)
+
+
+def _count_items(size: int, counts: HashArrays, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        shingles = _once_per_item(*_shingles(batch["text"], size))
+        yield counts.pack(shingles, np.ones((1, len(shingles))))
+
+
+def _item_counts(items: DataFrame, n_bytes: int, size: int) -> HashArrays:
+    """How many items of the whole benchmark have each shingle, stored for the workers to map."""
+    spark = items.sparkSession
+    folder = Folder(spark, work_folder(spark, "shingle-counts"))
+    counts = HashArrays(folder.uri, shard_bits_for(n_bytes // BYTES_PER_SHINGLE), 1)
+    write_arrays(items.mapInArrow(partial(_count_items, size, counts), PARCEL_COLUMNS), counts, np.rint)
+    share_arrays(spark, counts)
+    return counts
+
+
+def _weigher(hashes: np.ndarray, bounds: np.ndarray, counts: HashArrays | None) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from shingles to their weights. Without stored `counts`, the given items are the whole benchmark."""
+    if counts:
+        read = counts.reader()
+        return lambda shingles: _weight(read(shingles)[0])
+    distinct, n_items = np.unique(_once_per_item(hashes, bounds), return_counts=True)
+    common, weights = pa.array(distinct[n_items > 1]), _weight(np.append(n_items[n_items > 1], 1))
+    return lambda shingles: weights[pc.index_in(shingles, common).fill_null(-1).to_numpy()]
+
+
 class _Matcher:
     """One block of the benchmark, indexed inside a task."""
 
-    def __init__(self, items: Sequence[tuple[int | None, str]], matching: Matching):
+    def __init__(self, items: Sequence[tuple[int | None, str]], matching: Matching, counts: HashArrays | None):
         self.matching, self.item_ids = matching, [item_id for item_id, _ in items]
-        hashes, bounds = self._shingles(pa.array([text for _, text in items], pa.string()))
-        self.items = np.split(hashes, bounds[1:-1])
-        distinct, n_items = np.unique(np.concatenate([np.unique(item) for item in self.items]), return_counts=True)
-        self.common = pa.array(distinct[n_items > 1])
-        self.weights = np.append(np.maximum(MAX_WEIGHT - np.log2(n_items[n_items > 1]).astype(int), 1), MAX_WEIGHT)
+        hashes, bounds = _shingles(pa.array([text for _, text in items], pa.string()), matching.shingle_words)
+        self.items, self.weigh = np.split(hashes, bounds[1:-1]), _weigher(hashes, bounds, counts)
 
         self.by_size = defaultdict(list)
         for number, item in enumerate(self.items):
             if len(item) >= max(matching.min_words - matching.shingle_words + 1, 1):
                 self.by_size[_window_size(len(item))].append(number)
-        weights, self.indexes = self._weights(hashes), {}
+        weights, self.indexes = self.weigh(hashes), {}
         self.item_weights = np.split(weights, bounds[1:-1])
         for size, numbers in self.by_size.items():
             starts = (bounds[number] + self._margin(number, size) for number in numbers)
@@ -84,13 +126,6 @@ class _Matcher:
         """Where in an item its fingerprinted window starts."""
         return (len(self.items[number]) - size) // 2
 
-    def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, size = split_words(texts, _plain), self.matching.shingle_words
-        return words.window_hashes(size), bounds_of(words.window_counts(size))
-
-    def _weights(self, hashes: np.ndarray) -> np.ndarray:
-        return self.weights.astype(np.int8)[pc.index_in(hashes, self.common).fill_null(-1).to_numpy()]
-
     def _candidates(self, hashes: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """The distance, text, item and the item's presumed start, for all windows near an item's fingerprint."""
         longest, lengths = max(self.indexes), np.diff(bounds)
@@ -122,8 +157,8 @@ class _Matcher:
         return shared / (item.total() + window.total() - shared)
 
     def matches(self, texts: pa.Array) -> pa.Array:
-        hashes, bounds = self._shingles(texts)
-        weights, best = self._weights(hashes), [{} for _ in range(len(texts))]
+        hashes, bounds = _shingles(texts, self.matching.shingle_words)
+        weights, best = self.weigh(hashes), [{} for _ in range(len(texts))]
         for _, text, number, start in sorted(set(self._candidates(hashes, weights, bounds) if self.indexes else ())):
             so_far = best[text][number][1] if number in best[text] else 0
             if so_far == 1:
@@ -137,10 +172,10 @@ class _Matcher:
         return pa.array([list(found.values()) for found in best], pa.list_(MATCH))
 
 
-def _matches(items: Sequence[tuple[int | None, str]], matching: Matching) -> Column:
+def _matches(items: Sequence[tuple[int | None, str]], matching: Matching, counts: HashArrays | None) -> Column:
     @F.arrow_udf(MATCHES)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = _Matcher(items, matching)
+        matcher = _Matcher(items, matching, counts)
         return (matcher.matches(texts[part]) for texts in batches for part in text_slices(texts))
 
     return find("text") if items else F.array()
@@ -158,7 +193,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     id. Other columns are kept unless a result has their name. No documents give no rows, and no items no matches.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()
-    n_blocks = (items.agg(F.sum(F.octet_length("text") + BYTES_PER_ITEM)).first()[0] or 0) // BLOCK_BYTES + 1
+    n_bytes = items.agg(F.sum(F.octet_length("text") + BYTES_PER_ITEM)).first()[0] or 0
+    n_blocks = n_bytes // BLOCK_BYTES + 1
+    counts = _item_counts(items, n_bytes, matching.shingle_words) if n_blocks > 1 else None
     searched = docs.withColumn("matches", F.array().cast(MATCHES))
     so_far = searched
     for block in range(n_blocks):
@@ -166,7 +203,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matchi
             previous, so_far = so_far, stored(searched, "matches")
             discard(previous)
         block_items = [tuple(row) for row in items.where(F.pmod(F.xxhash64("*"), F.lit(n_blocks)) == block).collect()]
-        matches = F.sort_array(F.concat("matches", _matches(block_items, matching)))
+        matches = F.sort_array(F.concat("matches", _matches(block_items, matching, counts)))
         searched = with_fields(so_far, F.struct(matches.alias("matches")))
     return searched.withColumn("contaminated", F.size("matches") > 0)
 

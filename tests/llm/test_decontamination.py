@@ -67,6 +67,17 @@ def test_the_similarity_is_the_weighted_jaccard_index(spark):
     assert search(spark, [text], items, Matching(threshold=0.91)) == [[]]
 
 
+def test_the_weights_do_not_depend_on_how_the_benchmark_is_cut_into_blocks(spark, monkeypatch):
+    writer = Writer(6)
+    template = writer.prose(30)
+    items = [*(f"{template} {writer.prose(8)}" for _ in range(8)), "?"]
+    texts = [*(writer.edited(item, 1) for item in items[:8]), f"{template} {writer.prose(8)}", *ODD_TEXTS]
+    in_one_block = search(spark, texts, items)
+    assert all(in_one_block[:8]) and not any(in_one_block[8:])
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 1500)
+    assert search(spark, texts, items) == in_one_block
+
+
 def test_the_report_with_an_odd_benchmark(spark, tmp_path):
     first, second = Writer(4).prose(20), Writer(5).prose(20)
     benchmark = [(7, first), (7, first), (None, second), (8, None), (9, ""), (10, "too short")]
