@@ -6,9 +6,11 @@
    *tile*, which one task verifies exactly. A crowd of near copies thus spreads over many tiles, every pair belongs
    to one tile only, and no pair ever becomes a row.
 4. A tile returns, per document, its links and its class within the tile. Classes that overlap are then merged.
+
+Classes alone need far fewer tiles than link counts, since a pair that is already in one class cannot change them.
 """
 
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,11 @@ BLOCK_DOCUMENTS, BLOCK_SHINGLES = 500, 400_000
 NEIGHBOURHOOD_STEPS = 2
 SHINGLES_PER_PRODUCT = 2048
 
+LINK_COLUMNS = "doc_id long, n_links long, root long"
+
 
-def _blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each candidate's `nodes` and its `block`: a part of the documents with the same least id a few nodes away."""
+def _labelled(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each candidate's `nodes`, its `load` on a block, and as `label` the least id a few nodes away."""
     members = members.withColumn("label", F.col("doc_id"))
     for _ in range(NEIGHBOURHOOD_STEPS):
         nodes = members.groupBy("node").agg(F.min("label").alias("least"), F.count("*").alias("size"))
@@ -39,18 +43,33 @@ def _blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
         members = labelled.select(F.explode("nodes").alias("node"), "doc_id", "label")
 
     load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS))
-    labelled = labelled.join(texts.select("doc_id", "copies", load.alias("load")), "doc_id")
+    return labelled.join(texts.select("doc_id", "copies", load.alias("load")), "doc_id")
+
+
+def _dealt(labelled: DataFrame) -> DataFrame:
+    """Add `block`: a part, of bounded load, of the candidates with the same label."""
     parts = labelled.groupBy("label").agg(F.ceil(F.sum("load") / BLOCK_SHINGLES).alias("parts"))
     block = F.xxhash64("label", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
-    return lookup(labelled, parts, ["label"]).select("doc_id", "copies", "nodes", block.alias("block"))
+    return lookup(labelled, parts, ["label"]).withColumn("block", block).drop("parts")
 
 
-def _tiles(blocks: DataFrame) -> DataFrame:
-    """A row for each document and each tile, from block `low` to block `high`, in which it has a candidate."""
-    members = blocks.withColumn("node", F.explode("nodes")).drop("nodes")
-    present = members.select("node", F.col("block").alias("other")).distinct()
+def _by_node(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("node", F.explode("nodes")).drop("nodes")
+
+
+def _facing(members: DataFrame, others: DataFrame) -> DataFrame:
+    """Each member with the tiles, from block `low` to block `high`, in which it shares a node with one of `others`."""
+    present = others.select("node", F.col("block").alias("other")).distinct()
     ends = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    return lookup(members, present, ["node"], "inner").select("doc_id", "copies", "block", *ends).distinct()
+    return lookup(members, present, ["node"], "inner").select("doc_id", "copies", "block", *ends)
+
+
+def _tiles(members: DataFrame, involving: Column | None = None) -> DataFrame:
+    """The documents of the tiles that cover all pairs below a node, or only the pairs `involving` certain members."""
+    if involving is None:
+        return _facing(members, members).distinct()
+    chosen = members.where(involving)
+    return _facing(members, chosen).union(_facing(chosen, members.where(~involving))).distinct()
 
 
 def _similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, shingle_words: int) -> np.ndarray:
@@ -108,18 +127,53 @@ def _merged(in_tiles: DataFrame) -> DataFrame:
     return lookup(linked, renamed, ["a"]).select("doc_id", "n_links", F.coalesce("class_id", "a").alias("class_id"))
 
 
+def _classes(blocks: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The classes that all tiles would give, from only those tiles that can change them. Links are undercounted.
+
+    First the members of each node meet one of its blocks, the *hub*, which unites a crowd in linear work. Of the
+    pairs outside the hub, only those with a *stray* are then open: a member that is not in the node's largest class.
+    Strays get blocks of their own, so that a few in every block do not bring back all the tiles.
+    """
+    members = _by_node(blocks)
+    members = lookup(members, members.groupBy("node").agg(F.min("block").alias("hub")), ["node"], "inner")
+    members = stored(members, "members")
+    in_tiles = verify(_tiles(members, F.col("block") == F.col("hub")))
+    merged = stored(_merged(in_tiles), "classes")
+
+    outside = members.where("block != hub").groupBy("doc_id", "copies", "load", "label")
+    outside = outside.agg(F.collect_list("node").alias("nodes")).join(merged.drop("n_links"), "doc_id", "left")
+    outside = stored(outside.withColumn("class_id", F.coalesce("class_id", "doc_id")), "members")
+    discard(members)
+    sized = _by_node(lookup(outside, outside.groupBy("class_id").count(), ["class_id"], "inner"))
+    largest = F.max(F.struct("count", "class_id"))["class_id"].alias("largest")
+    nodes = sized.groupBy("node").agg(largest, (F.min("class_id") < F.max("class_id")).alias("is_open"))
+    open_nodes = stored(nodes.where("is_open").drop("is_open"), "nodes")
+    if open_nodes.isEmpty():
+        return merged
+
+    places = F.collect_list(F.struct("node", (F.col("class_id") != F.col("largest")).alias("is_stray")))
+    unsettled = lookup(_by_node(outside), open_nodes, ["node"], "inner").groupBy("doc_id", "copies", "load", "label")
+    apart = F.xxhash64("label", F.array_max("places.is_stray"))
+    unsettled = stored(_dealt(unsettled.agg(places.alias("places")).withColumn("label", apart)), "blocks")
+    members = unsettled.select("doc_id", "copies", "block", F.inline("places"))
+    late_links = verify(_tiles(members, F.col("is_stray")))
+    return merged if late_links.isEmpty() else _merged(in_tiles.union(late_links))
+
+
 def jaccard_join(
     docs: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
     target_recall: float = 0.99999,
     forest: Forest = Forest(),
+    count_links: bool = True,
 ) -> DataFrame:
     """Add `n_links`, the other documents at least `threshold` similar, and `class_id`, the least id linked by a chain.
 
     Similarity is that of the sets of lower-cased word shingles; a pair exactly at the threshold is linked. Every
     link is verified, and at most 1 - `target_recall` of them are expected to be missed. Counting the links among n
-    different near copies takes n² steps, shared among many tasks.
+    different near copies takes n² steps, shared among many tasks. Without `count_links`, only `class_id` is added.
+    It is the same, and the work for a crowd whose members resemble each other grows in proportion to its size.
 
     A text shorter than a shingle is its own one shingle, and texts of any length are read whole. A null or blank
     text has no links and is its own class, as is a row whose id is null or shared by different texts. Repeated rows
@@ -134,13 +188,16 @@ def jaccard_join(
     copies = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *shared)
     texts = stored(copies, "signatures")
 
-    blocks = stored(_blocks(candidate_nodes(texts, forest, threshold, target_recall), texts), "blocks")
-    tiles = documents.join(_tiles(blocks).hint("shuffle_hash"), "doc_id").groupBy("low", "high")
-    verify = partial(_verified, threshold, shingle_words)
-    in_tiles = stored(tiles.applyInArrow(lambda tile: verify(tile), "doc_id long, n_links long, root long"), "links")
+    def verify(tiles: DataFrame) -> DataFrame:
+        with_texts = documents.join(tiles.hint("shuffle_hash"), "doc_id").groupBy("low", "high")
+        links = with_texts.applyInArrow(lambda tile: _verified(threshold, shingle_words, tile), LINK_COLUMNS)
+        return stored(links, "links")
+
+    blocks = stored(_dealt(_labelled(candidate_nodes(texts, forest, threshold, target_recall), texts)), "blocks")
+    linked = _merged(verify(_tiles(_by_node(blocks)))) if count_links else _classes(blocks, verify)
     discard(documents, blocks)
 
-    classes = texts.join(_merged(in_tiles), "doc_id", "left").select(
+    classes = texts.join(linked, "doc_id", "left").select(
         "fingerprint",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         (F.col("copies") - 1 + F.zeroifnull("n_links")).alias("n_links"),
@@ -148,7 +205,8 @@ def jaccard_join(
 
     def membership(found: Column) -> Column:
         class_id = F.coalesce(found["class_id"], F.col("doc_id").cast("long"))
-        return F.struct(class_id.alias("class_id"), F.zeroifnull(found["n_links"]).alias("n_links"))
+        n_links = [F.zeroifnull(found["n_links"]).alias("n_links")] if count_links else []
+        return F.struct(class_id.alias("class_id"), *n_links)
 
     members = lookup(signed.select("doc_id", "fingerprint"), classes.where("n_links > 0"), ["fingerprint"], "inner")
     return with_findings(docs, members.drop("fingerprint"), membership)

@@ -5,6 +5,7 @@ A stage is a function of a session, the documents that are left, and the folder
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each class of near duplicates."""
-    return _filtered(docs, jaccard_join, F.col("doc_id").eqNullSafe(F.col("class_id")))
+    return _filtered(docs, partial(jaccard_join, count_links=False), F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

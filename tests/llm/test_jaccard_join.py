@@ -49,6 +49,44 @@ def test_crowds_and_chains_over_many_tiles_lose_no_link(spark, monkeypatch, sett
     assert memberships(found) == brute_force(documents, 0.7, 3)
 
 
+def classes_and_comparisons(spark, monkeypatch, documents, **options):
+    """Each document's class without link counts, and how many pairs were compared for that."""
+    compared, verified = spark.sparkContext.accumulator(0), join._verified
+
+    def counting(threshold, shingle_words, tile):
+        blocks = tile["block"].to_pylist()
+        compared.add(blocks.count(tile["low"][0].as_py()) * blocks.count(tile["high"][0].as_py()))
+        return verified(threshold, shingle_words, tile)
+
+    monkeypatch.setattr(join, "_verified", counting)
+    found = jaccard_join(frame(spark, documents), count_links=False, **options)
+    assert found.columns == ["doc_id", "text", "class_id"]
+    return dict(found.select("doc_id", "class_id").collect()), compared.value
+
+
+def test_classes_alone_keep_the_links_that_no_hub_has(spark, monkeypatch, settings):
+    monkeypatch.setattr(join, "BLOCK_DOCUMENTS", 4)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    writer = Writer(3)
+    # All texts are candidates for each other, but only the two with the same ending are similar enough.
+    opening, endings = writer.prose(40), [writer.prose(8) for _ in range(25)]
+    twins = [f"{opening} {ending} {writer.prose(1)}" for ending in endings for _ in range(2)]
+    documents = writer.numbered([*twins, *twins[:3], f"{opening} {writer.prose(9)}"])
+    classes, _ = classes_and_comparisons(spark, monkeypatch, documents, forest=Forest(n_trees=8, max_depth=1))
+    assert classes == {doc_id: class_id for doc_id, (class_id, _) in brute_force(documents).items()}
+
+
+def test_classes_alone_do_not_compare_all_pairs_of_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(join, "BLOCK_DOCUMENTS", 20)
+    writer = Writer(4)
+    hot = writer.prose(100)
+    crowd = [f"{hot} own{number}" for number in range(3000)]
+    outsiders = [f"{hot} {writer.prose(30)}" for _ in range(30)]
+    classes, compared = classes_and_comparisons(spark, monkeypatch, list(enumerate(crowd + outsiders)))
+    assert classes == {doc_id: 0 if doc_id < len(crowd) else doc_id for doc_id in range(len(crowd + outsiders))}
+    assert len(crowd) <= compared < 150 * len(crowd)
+
+
 def test_signatures_agree_as_often_as_the_shingles_do(spark):
     texts = [Writer(seed).words(100) for seed in range(200)]
     documents = list(enumerate(" ".join(part) for words in texts for part in (words[:90], words[10:])))
