@@ -90,6 +90,25 @@ def test_an_entry_given_to_another_horse_changes_both_careers(spark, feeds_in):
     assert sorted(changes.collect()) == [(left_behind, None, False), (joined, moved, False)]
 
 
+def test_a_correction_opens_only_the_days_of_its_horse(spark, feeds_in, tmp_path, monkeypatch):
+    first, unrelated, second = (runner_key(day=day) for day in ("20240106", "20240113", "20240120"))
+    source = feeds_in(
+        race_entries=[entry(key, ketto_toroku_bango=horse) for key, horse in zip((first, unrelated, second), "ABA")],
+        result_updates=[update(1, "2024-07-01T00:00", result(first, "01", bataiju="480"))],
+    )
+    opened, read = [], Table.read
+
+    def noting_files(table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "read", noting_files)
+    changes = refresh_previous_start(spark, source, str(tmp_path))
+    assert changes.select("race_code_uma", "bataiju_zensou").collect() == [(second, "480")]
+    assert opened and not any("day=20240113" in file for file in opened)
+
+
 def test_scorecard_counts(spark, messy_dir, tmp_path):
     refresh_scorecard(spark, messy_dir, str(tmp_path))
     assert refresh_scorecard(spark, messy_dir, str(tmp_path)).isEmpty()
