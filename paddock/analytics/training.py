@@ -8,7 +8,7 @@ from paddock.features.workouts import Workout, each_workout, with_main_workout
 from paddock.functions.keys import HORSE, RUNNER
 from paddock.operators.distributions import value_distribution
 from paddock.operators.history import daily_history
-from paddock.operators.joins import lookup
+from paddock.operators.joins import lookup, shuffled
 from paddock.session import materialize
 from paddock.sources.feeds import Feeds, Source
 
@@ -80,7 +80,7 @@ def workout_load_before_race(spark: SparkSession, source: Source) -> DataFrame:
     counts = ["workouts", "hill_workouts", "wood_workouts"]
     loads = (
         reported.withColumn("period", F.explode(F.sequence(period("counts_from"), period("counts_until"))))
-        .join(race_days, [HORSE, "period"])
+        .join(shuffled(race_days), [HORSE, "period"])
         .where("race_day BETWEEN counts_from AND counts_until")
         .groupBy(*WORKOUT, "race_day", "hill", "wood")
         .agg(F.min("hill_4f").alias("hill_4f"), F.min("wood_1f").alias("wood_1f"))
@@ -94,7 +94,7 @@ def workout_load_before_race(spark: SparkSession, source: Source) -> DataFrame:
             F.datediff("race_day", F.max("workout_date")).cast("long").alias("days_since_workout"),
         )
     )
-    return lookup(runners, loads, [HORSE, "race_day"]).fillna(0, counts).drop(HORSE, "race_day")
+    return lookup(runners, shuffled(loads), [HORSE, "race_day"]).fillna(0, counts).drop(HORSE, "race_day")
 
 
 def workout_day_percentile(spark: SparkSession, source: Source) -> DataFrame:

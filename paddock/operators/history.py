@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paddock.functions.labels import Columns, named
-from paddock.operators.joins import lookup
+from paddock.operators.joins import lookup, shuffled
 from paddock.operators.merge import stack
 
 
@@ -32,7 +32,7 @@ def daily_history(
     and derives the result columns from those aggregates.
     """
     days = events.dropna(subset=[*keys, day]).groupBy(*keys, day).agg(*named(per_day))
-    return days.select(*keys, day, *named(over_days(Window.partitionBy(*keys).orderBy(day))))
+    return shuffled(days.select(*keys, day, *named(over_days(Window.partitionBy(*keys).orderBy(day)))))
 
 
 def asof_join(

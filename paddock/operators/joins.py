@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the feeds, so that neither side of its next join is broadcast.
+
+    Spark guesses a size from the compressed files and the share of their columns in use. For a few columns of a
+    wide feed the guess is far too low, and millions of rows would be gathered on one machine.
+    """
+    return table.hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add to `rows` the columns of `table`, which has one row per key. Null keys match each other.
 
     Adaptive execution broadcasts `table` if it turns out small, and otherwise splits the partitions of hot
     keys over many tasks. It can split only when both sides come straight from a shuffle, which a plain join
     to an aggregate on the same keys does not. The null-safe comparison partitions by expressions of its
-    own, so both sides always do.
+    own, so both sides always do. A table that may be large should be marked as `shuffled`.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
