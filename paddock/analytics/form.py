@@ -8,7 +8,7 @@ from paddock.features.workouts import Workout, with_main_workout
 from paddock.functions.keys import HORSE, MEETING_WIDTH, RACE, RUNNER, TRAINER, key_prefix
 from paddock.functions.labels import Columns, named
 from paddock.operators.history import asof_join, daily_history, earlier
-from paddock.operators.joins import lookup
+from paddock.operators.joins import lookup, shuffled
 from paddock.operators.sequences import with_previous, with_running_total
 from paddock.session import materialize
 from paddock.sources.feeds import Feeds, Source
@@ -19,7 +19,7 @@ RECENT_RUNS = 5
 
 def _with_finish(runners: DataFrame, feeds: Feeds) -> DataFrame:
     """Add `finish`, which is null unless the runner finished."""
-    return runners.join(results(feeds).where("finish >= 1").select(RUNNER, "finish"), RUNNER, "left")
+    return runners.join(shuffled(results(feeds).where("finish >= 1").select(RUNNER, "finish")), RUNNER, "left")
 
 
 def trainer_rider_form(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,6 +8,7 @@ from paddock.functions.keys import ODDS_RUNNER, RUNNER
 from paddock.functions.labels import Columns, named
 from paddock.functions.parsing import decimal, integer, tenths
 from paddock.functions.times import wall_clock
+from paddock.operators.joins import shuffled
 from paddock.operators.merge import first_per_key
 from paddock.sources.feeds import Feeds, Source
 
@@ -29,7 +30,7 @@ def forecasts(feeds: Feeds) -> DataFrame:
 
 
 def with_forecast(runners: DataFrame, feeds: Feeds) -> DataFrame:
-    return runners.join(forecasts(feeds), RUNNER, "left")
+    return runners.join(shuffled(forecasts(feeds)), RUNNER, "left")
 
 
 def snapshots(live_odds: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def latest_odds_columns() -> Columns:
 def with_latest_odds(runners: DataFrame, feeds: Feeds) -> DataFrame:
     latest = latest_snapshots(snapshots(feeds["live_odds"]))
     latest = latest.select(F.col(ODDS_RUNNER).alias(RUNNER), *named(latest_odds_columns()))
-    return runners.join(latest, RUNNER, "left")
+    return runners.join(shuffled(latest), RUNNER, "left")
 
 
 def final_odds() -> Column:

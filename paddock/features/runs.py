@@ -11,7 +11,7 @@ from paddock.functions import codes
 from paddock.functions.keys import HORSE, RACE, RUNNER, race_of
 from paddock.functions.labels import Columns, decode
 from paddock.functions.parsing import date, integer, race_time_tenths, wall_time
-from paddock.operators.joins import lookup
+from paddock.operators.joins import lookup, shuffled
 from paddock.sources.feeds import Feeds
 
 
@@ -45,7 +45,7 @@ def results(feeds: Feeds) -> DataFrame:
 
 
 def with_result(runners: DataFrame, feeds: Feeds) -> DataFrame:
-    return runners.join(results(feeds), RUNNER, "left")
+    return runners.join(shuffled(results(feeds)), RUNNER, "left")
 
 
 def only_finishers(runners: DataFrame, feeds: Feeds) -> DataFrame:

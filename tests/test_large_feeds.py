@@ -11,6 +11,7 @@ from tests.plans import executed_plan
 # Per job, the first join keys of the tables that it may broadcast, since they are counted or have few rows.
 SMALL_TABLE_KEYS = {
     "distinct_workout_log": [],
+    "win_probability_model": [],
 }
 
 
