@@ -1,11 +1,11 @@
 """The wide tables computed straight from the feeds, for queries that should not wait for a stored build.
 
-They have every column but the run's audit stamps. Spark computes only the columns that a query selects.
+They have every column but the run's audit stamps. Spark computes only the features that a query selects.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans.finishers import finisher_rows
+from paddock.plans.finishers import finishers_by_day
 from paddock.plans.marts import Build
 from paddock.plans.races import race_rows
 from paddock.plans.runners import runner_rows
@@ -26,8 +26,7 @@ def runner_view(spark: SparkSession, source: Source, corrected: bool = False) ->
 
 def finisher_view(spark: SparkSession, source: Source, corrected: bool = False) -> DataFrame:
     """All 376 content columns of the finisher table."""
-    build = Build.of(spark, source, corrected=corrected)
-    return finisher_rows(build, runner_rows(build), race_rows(build)).drop(*AUDIT_STAMPS)
+    return finishers_by_day(Build.of(spark, source, corrected=corrected)).drop(*AUDIT_STAMPS)
 
 
 def workout_view(spark: SparkSession, source: Source, corrected: bool = False) -> DataFrame:

@@ -1,11 +1,18 @@
 """What keeps memory and disk in bounds on large feeds, shown on small ones."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from paddock.jobs import all_jobs
+from paddock.operators.packed_text import PackedText
+from paddock.plans.finishers import finishers_by_day
+from paddock.plans.marts import Build
+from paddock.session import small_frame
+from paddock.sources.schemas import AUDIT_STAMPS
+from tests.comparison import assert_matches_sql
 from tests.plans import executed_plan
 
 # Per job, the first join keys of the tables that it may broadcast, since they are counted or have few rows.
@@ -34,3 +41,24 @@ def test_growing_tables_are_not_broadcast_because_their_files_are_small(spark, m
     joins = re.findall(r"BroadcastHashJoin.*\nLeft keys \[\d+\]: \[(?:\w+\()*(\w+)#.*\n.*\nJoin type: (\w+)", plan)
     assert "SortMergeJoin" in plan
     assert [(key, kind) for key, kind in joins if key not in SMALL_TABLE_KEYS[name] or kind == "LeftAnti"] == []
+
+
+def shuffled_columns(*plans: str) -> set[str]:
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput .*", "\n".join(plans)))))
+
+
+def test_packed_texts_come_back_unchanged(spark):
+    # Made up for the test: texts that hold the packing's own marks, and bytes that are not UTF-8.
+    values = [None, b"", b" ", "坂,".encode(), b"\x1f", b"\x1e", b"a\x1fb", b"\xe5", b"\x9d\x82"]
+    pairs = [(first, second) for first in values for second in values]
+    rows = small_frame(spark, pairs, "a binary, b binary").selectExpr("string(a) AS a", "string(b) AS b")
+    texts = PackedText.of(rows, "texts")
+    restored = texts.unpack(texts.pack(rows).repartition(2)).selectExpr("binary(a)", "binary(b)")
+    assert Counter(map(tuple, restored.collect())) == Counter(pairs)
+
+
+def test_finishers_from_the_feeds_meet_many_races_without_shuffling_the_wide_row(spark, messy_dir):
+    rows = finishers_by_day(Build.of(spark, messy_dir), broadcast_limit=0).drop(*AUDIT_STAMPS)
+    plan = executed_plan(rows, "formatted")
+    assert "banushimei" not in shuffled_columns(plan) and "hashpartitioning(_slice" not in plan
+    assert_matches_sql(rows, messy_dir, "plans/finisher_table")
