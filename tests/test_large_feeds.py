@@ -8,11 +8,14 @@ from pyspark.sql import DataFrameWriter
 
 from paddock.jobs import all_jobs
 from paddock.operators.packed_text import PackedText
-from paddock.plans.finishers import finishers_by_day
-from paddock.plans.marts import Build
+from paddock.plans.finishers import finishers_by_day, write_finishers
+from paddock.plans.marts import FINISHERS, Build
+from paddock.plans.races import write_races
+from paddock.plans.runners import write_runners
 from paddock.session import small_frame
 from paddock.sources.schemas import AUDIT_STAMPS
 from tests.comparison import assert_matches_sql
+from tests.made_up import card, entry, race_key, result, runner_key, write_feeds
 from tests.plans import executed_plan
 
 # Per job, the first join keys of the tables that it may broadcast, since they are counted or have few rows.
@@ -62,3 +65,25 @@ def test_finishers_from_the_feeds_meet_many_races_without_shuffling_the_wide_row
     plan = executed_plan(rows, "formatted")
     assert "banushimei" not in shuffled_columns(plan) and "hashpartitioning(_slice" not in plan
     assert_matches_sql(rows, messy_dir, "plans/finisher_table")
+
+
+@pytest.fixture(scope="module")
+def three_days(spark, tmp_path_factory) -> Build:
+    """Stored runners and races of three days with one finisher each."""
+    days = ["20240106", "20240107", "20240108"]
+    source = write_feeds(
+        tmp_path_factory.mktemp("three-days"),
+        race_cards=[card(race_key(day), hasso_jikoku="15:45", kyori=f"160{day[-1]}") for day in days],
+        race_entries=[entry(runner_key(1, day)) for day in days],
+        runner_results=[result(runner_key(1, day), "01") for day in days],
+    )
+    build = Build.of(spark, source)
+    write_runners(build)
+    write_races(build)
+    return build
+
+
+def test_stored_runners_are_not_shuffled_when_only_a_day_of_races_can_be_broadcast(three_days, written_plans):
+    write_finishers(three_days, broadcast_limit=1400)
+    assert len(written_plans) == 3 and not shuffled_columns(*written_plans)
+    assert sorted(row.kyori for row in three_days.table(FINISHERS).read().collect()) == [1606, 1607, 1608]
