@@ -1,7 +1,9 @@
 """What keeps memory and disk in bounds on large feeds, shown on small ones."""
 
+import datetime as dt
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,7 +11,8 @@ from pyspark.sql import DataFrameWriter
 from paddock.jobs import all_jobs
 from paddock.operators.packed_text import PackedText
 from paddock.plans.finishers import finishers_by_day, write_finishers
-from paddock.plans.marts import FINISHERS, Build
+from paddock.plans.marts import FINISHERS, Build, publish_names
+from paddock.plans.publishing import read_period
 from paddock.plans.races import write_races
 from paddock.plans.runners import write_runners
 from paddock.session import small_frame
@@ -87,3 +90,12 @@ def test_stored_runners_are_not_shuffled_when_only_a_day_of_races_can_be_broadca
     write_finishers(three_days, broadcast_limit=1400)
     assert len(written_plans) == 3 and not shuffled_columns(*written_plans)
     assert sorted(row.kyori for row in three_days.table(FINISHERS).read().collect()) == [1606, 1607, 1608]
+
+
+def test_a_period_spans_days_that_were_written_in_different_parts(spark, three_days):
+    write_finishers(three_days, broadcast_limit=1400)
+    name = f"{publish_names(spark, three_days.target_dir)}.{FINISHERS.name}"
+    period = read_period(spark, name, dt.date(2024, 1, 7), dt.date(2024, 1, 8))
+    files = dict(period.selectExpr("kyori", "input_file_name()").collect())
+    assert sorted(files) == [1607, 1608]
+    assert len({Path(file).parents[1] for file in files.values()}) == 2
