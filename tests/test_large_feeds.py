@@ -2,11 +2,13 @@
 
 import datetime as dt
 import re
+import time
 from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from paddock.jobs import all_jobs
 from paddock.operators.packed_text import PackedText
@@ -17,6 +19,7 @@ from paddock.plans.races import write_races
 from paddock.plans.runners import write_runners
 from paddock.session import small_frame
 from paddock.sources.schemas import AUDIT_STAMPS
+from paddock.sources.tables import Table
 from tests.comparison import assert_matches_sql
 from tests.made_up import card, entry, race_key, result, runner_key, write_feeds
 from tests.plans import executed_plan
@@ -99,3 +102,27 @@ def test_a_period_spans_days_that_were_written_in_different_parts(spark, three_d
     files = dict(period.selectExpr("kyori", "input_file_name()").collect())
     assert sorted(files) == [1607, 1608]
     assert len({Path(file).parents[1] for file in files.values()}) == 2
+
+
+def dated_rows(spark, days: range, value: str) -> DataFrame:
+    rows = [(day, dt.date(2024, 1, day), value) for day in days]
+    return small_frame(spark, rows, "id bigint, date date, value string")
+
+
+@pytest.fixture
+def dated_table(spark, tmp_path) -> Table:
+    return Table(spark, str(tmp_path / "table"), day=F.col("date"))
+
+
+def shuffle_files(spark) -> set[Path]:
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+
+def test_a_finished_write_leaves_no_shuffle_files(spark, dated_table):
+    before = shuffle_files(spark)
+    dated_table.replace(dated_rows(spark, range(1, 5), "old"))
+    deadline = time.monotonic() + 5
+    while shuffle_files(spark) - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - before
