@@ -16,7 +16,7 @@ from paddock.plans.finishers import finishers_by_day, write_finishers
 from paddock.plans.marts import FINISHERS, Build, publish_names
 from paddock.plans.publishing import read_period
 from paddock.plans.races import write_races
-from paddock.plans.runners import write_runners
+from paddock.plans.runners import runner_rows, write_runners
 from paddock.session import small_frame
 from paddock.sources.schemas import AUDIT_STAMPS
 from paddock.sources.tables import Table
@@ -126,3 +126,8 @@ def test_a_finished_write_leaves_no_shuffle_files(spark, dated_table):
     while shuffle_files(spark) - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files(spark) - before
+
+
+def test_comparing_a_few_runner_columns_broadcasts_no_runners(spark, messy_dir):
+    compared = runner_rows(Build.of(spark, messy_dir)).select("race_code_uma", "nichiji", "tansho_haraimodoshi_num")
+    assert "BroadcastHashJoin [race_code_uma#" not in executed_plan(compared)
