@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from paddock.jobs import all_jobs
 from paddock.operators.packed_text import PackedText
 from paddock.plans.finishers import finishers_by_day, write_finishers
-from paddock.plans.marts import FINISHERS, Build, publish_names
+from paddock.plans.marts import FINISHERS, RACES, Build, publish_names
 from paddock.plans.publishing import read_period
 from paddock.plans.races import write_races
 from paddock.plans.runners import runner_rows, write_runners
 from paddock.session import small_frame
 from paddock.sources.schemas import AUDIT_STAMPS
 from paddock.sources.tables import Table
+from paddock.streaming.refresh import Refresher
 from tests.comparison import assert_matches_sql
 from tests.made_up import card, entry, race_key, result, runner_key, write_feeds
 from tests.plans import executed_plan
@@ -131,3 +132,13 @@ def test_a_finished_write_leaves_no_shuffle_files(spark, dated_table):
 def test_comparing_a_few_runner_columns_broadcasts_no_runners(spark, messy_dir):
     compared = runner_rows(Build.of(spark, messy_dir)).select("race_code_uma", "nichiji", "tansho_haraimodoshi_num")
     assert "BroadcastHashJoin [race_code_uma#" not in executed_plan(compared)
+
+
+def test_a_refresher_can_remove_the_tables_that_its_rebuilds_replace(spark, tmp_path, three_days, monkeypatch):
+    monkeypatch.setattr("paddock.streaming.refresh.rebuild", write_races)
+    build = Build(three_days.feeds, str(tmp_path / "marts"))
+    refresher = Refresher(lambda: build, str(tmp_path / "exports"), exports=(), tidy=True)
+    refresher.refresh()
+    refresher.refresh()
+    races = build.table(RACES)
+    assert (races.current().number, races.read().count(), races.unused_folders()) == (2, 3, [])
