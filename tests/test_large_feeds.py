@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from paddock.exports.delivery import export_changes
+from paddock.exports.specs import RACE_EXPORT
 from paddock.jobs import all_jobs
 from paddock.operators.packed_text import PackedText
 from paddock.plans.finishers import finishers_by_day, write_finishers
@@ -142,3 +144,15 @@ def test_a_refresher_can_remove_the_tables_that_its_rebuilds_replace(spark, tmp_
     refresher.refresh()
     races = build.table(RACES)
     assert (races.current().number, races.read().count(), races.unused_folders()) == (2, 3, [])
+
+
+def test_an_export_of_many_keys_shuffles_only_its_lines(spark, tmp_path, three_days, monkeypatch, written_plans):
+    def export(name: str) -> dict[str, bytes]:
+        delivery = export_changes(spark, RACE_EXPORT, three_days.target_dir, str(tmp_path / name))
+        return {file.name: file.read_bytes() for file in Path(delivery.folder).glob("*.csv")}
+
+    at_once = export("at-once")
+    monkeypatch.setattr("paddock.exports.delivery.BROADCAST_ROW_LIMIT", 2)
+    assert at_once and export("in-batches") == at_once
+    rendering = [plan for plan in written_plans if "line#" in plan]
+    assert len(rendering) == 2 and not shuffled_columns(*rendering)
