@@ -156,3 +156,17 @@ def test_an_export_of_many_keys_shuffles_only_its_lines(spark, tmp_path, three_d
     assert at_once and export("in-batches") == at_once
     rendering = [plan for plan in written_plans if "line#" in plan]
     assert len(rendering) == 2 and not shuffled_columns(*rendering)
+
+
+def test_a_write_in_parts_that_breaks_off_shows_nothing_and_can_be_tidied(spark, dated_table):
+    def parts():
+        yield dated_rows(spark, range(1, 3), "new")
+        raise InterruptedError
+
+    dated_table.replace(dated_rows(spark, range(1, 5), "old"))
+    with pytest.raises(InterruptedError):
+        dated_table.replace_in_parts(parts())
+    assert len(dated_table.unused_folders()) == 1
+    dated_table.remove_unused()
+    assert dated_table.unused_folders() == []
+    assert [row.value for row in dated_table.read().collect()] == ["old"] * 4
