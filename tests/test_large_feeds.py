@@ -170,3 +170,14 @@ def test_a_write_in_parts_that_breaks_off_shows_nothing_and_can_be_tidied(spark,
     dated_table.remove_unused()
     assert dated_table.unused_folders() == []
     assert [row.value for row in dated_table.read().collect()] == ["old"] * 4
+
+
+@pytest.mark.parametrize("limit", [2, 0])
+def test_swapping_many_keys_shuffles_stored_rows_only_on_a_crowded_day(spark, dated_table, written_plans, limit):
+    dated_table.replace(dated_rows(spark, range(1, 5), "old"))
+    keys = dated_table.with_day(dated_rows(spark, range(2, 6), "")).select("id", "day")
+    written_plans.clear()
+    days = dated_table.swap(keys, dated_rows(spark, range(3, 6), "new"), broadcast_limit=limit)
+    assert days == ["20240102", "20240103", "20240104", "20240105"]
+    assert {"SortMergeJoin" in plan for plan in written_plans[:2]} == {limit == 0}
+    assert sorted(dated_table.read().select("id", "value").collect()) == [(1, "old"), *((n, "new") for n in (3, 4, 5))]
