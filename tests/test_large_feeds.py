@@ -18,7 +18,7 @@ from paddock.plans.finishers import finishers_by_day, write_finishers
 from paddock.plans.marts import FINISHERS, RACES, Build, publish_names
 from paddock.plans.publishing import read_period
 from paddock.plans.races import write_races
-from paddock.plans.runners import runner_rows, write_runners
+from paddock.plans.runners import runner_rows, runners_by_day, write_runners
 from paddock.session import small_frame
 from paddock.sources.schemas import AUDIT_STAMPS
 from paddock.sources.tables import Table
@@ -181,3 +181,9 @@ def test_swapping_many_keys_shuffles_stored_rows_only_on_a_crowded_day(spark, da
     assert days == ["20240102", "20240103", "20240104", "20240105"]
     assert {"SortMergeJoin" in plan for plan in written_plans[:2]} == {limit == 0}
     assert sorted(dated_table.read().select("id", "value").collect()) == [(1, "old"), *((n, "new") for n in (3, 4, 5))]
+
+
+def test_the_runner_table_shuffles_its_short_texts_packed(spark, messy_dir):
+    columns = shuffled_columns(executed_plan(runners_by_day(Build.of(spark, messy_dir)), "formatted"))
+    assert "race_code_uma" in columns
+    assert not columns & {"banushimei", "chokyo1_course", "soha_time", "shirushi_shirushi_label"}
