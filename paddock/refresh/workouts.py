@@ -5,18 +5,22 @@ from pyspark.sql import functions as F
 
 from paddock.functions.keys import RUNNER
 from paddock.functions.labels import first_match
+from paddock.operators.joins import shuffled
 from paddock.plans.marts import WORKOUTS, Build
 from paddock.plans.workouts import workout_rows, write_workouts
 from paddock.refresh.corrections import Corrections, sync_rows
+from paddock.session import materialize, scratch_scope
 from paddock.sources.feeds import Source
+from paddock.sources.tables import table_settings
 
 
 def apply_entry_updates(build: Build) -> None:
     """Swap all workouts of each updated entry for those of its winning update, which may be fewer."""
     table = build.table(WORKOUTS)
-    corrections = Corrections(build.feeds, table, "entry_updates")
-    entries = corrections.pending["entry_updates"]
-    sync_rows(table, entries.select(RUNNER), workout_rows(entries, build.corrected))
+    with table_settings(build.spark), scratch_scope():
+        corrections = Corrections(build.feeds, table, "entry_updates")
+        entries = materialize(corrections.pending["entry_updates"], "pending-entries")
+        sync_rows(table, entries.select(RUNNER), workout_rows(entries, build.corrected))
     corrections.mark_applied()
 
 
@@ -37,6 +41,6 @@ def merge_workout_mart(spark: SparkSession, source: Source, target_dir: str | No
     )
     return (
         before.join(after, [RUNNER, "slot"], "full")
-        .join(updated, RUNNER, "left")
+        .join(shuffled(updated), RUNNER, "left")
         .select(RUNNER, "slot", action.alias("action"), *shown)
     )

@@ -15,10 +15,11 @@ from paddock.exports.specs import RACE_EXPORT
 from paddock.jobs import all_jobs
 from paddock.operators.packed_text import PackedText
 from paddock.plans.finishers import finishers_by_day, write_finishers
-from paddock.plans.marts import FINISHERS, RACES, Build, publish_names
+from paddock.plans.marts import FINISHERS, RACES, WORKOUTS, Build, publish_names
 from paddock.plans.publishing import read_period
 from paddock.plans.races import write_races
 from paddock.plans.runners import runner_rows, runners_by_day, write_runners
+from paddock.refresh.workouts import apply_entry_updates
 from paddock.session import small_frame
 from paddock.sources.schemas import AUDIT_STAMPS
 from paddock.sources.tables import Table
@@ -187,3 +188,11 @@ def test_the_runner_table_shuffles_its_short_texts_packed(spark, messy_dir):
     columns = shuffled_columns(executed_plan(runners_by_day(Build.of(spark, messy_dir)), "formatted"))
     assert "race_code_uma" in columns
     assert not columns & {"banushimei", "chokyo1_course", "soha_time", "shirushi_shirushi_label"}
+
+
+def test_pending_entry_updates_are_worked_out_once(spark, messy_dir, written_plans):
+    build = Build.of(spark, messy_dir)
+    build.table(WORKOUTS).create_if_absent()
+    apply_entry_updates(build)
+    [fresh] = [plan for plan in written_plans if "chokyo_ashiiro_label#" in plan and "chokyo1_ashiiro#" in plan]
+    assert "pending-entries" in fresh and "race_uma_chokyo_entry_updates" not in fresh
