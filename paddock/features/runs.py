@@ -67,13 +67,13 @@ def with_card(runners: DataFrame, feeds: Feeds) -> DataFrame:
         F.col("kyoso_joken_kubun").alias("race_class"),
         F.col("heichi_shogai_kubun").alias("flat_or_jump"),
     )
-    return runners.join(cards, RACE, "left")
+    return runners.join(shuffled(cards), RACE, "left")
 
 
 def with_race_result(runners: DataFrame, feeds: Feeds, derived: Columns | None = None) -> DataFrame:
     """Add the race result with its `surface`. `derived` columns are computed once per race, not per runner."""
     race_results = feeds["race_results"].withColumns({"surface": surface(), **(derived or {})})
-    return runners.join(race_results, RACE, "left")
+    return runners.join(shuffled(race_results), RACE, "left")
 
 
 def with_pedigree(runners: DataFrame, feeds: Feeds) -> DataFrame:

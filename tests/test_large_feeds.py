@@ -32,6 +32,7 @@ from tests.plans import executed_plan
 SMALL_TABLE_KEYS = {
     "distinct_workout_log": [],
     "win_probability_model": [],
+    "runner_payouts": [],
 }
 
 
