@@ -6,12 +6,13 @@ They have every column but the run's audit stamps. Spark computes only the featu
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans.finishers import finishers_by_day
-from paddock.plans.marts import Build
+from paddock.plans.marts import RUNNERS, Build
 from paddock.plans.races import race_rows
-from paddock.plans.runners import runner_rows
+from paddock.plans.runners import runners_by_day
 from paddock.plans.workouts import workout_rows
 from paddock.sources.feeds import Feeds, Source
 from paddock.sources.schemas import AUDIT_STAMPS
+from paddock.sources.tables import conform
 
 
 def race_view(spark: SparkSession, source: Source) -> DataFrame:
@@ -21,7 +22,8 @@ def race_view(spark: SparkSession, source: Source) -> DataFrame:
 
 def runner_view(spark: SparkSession, source: Source, corrected: bool = False) -> DataFrame:
     """All 331 content columns of the runner table."""
-    return runner_rows(Build.of(spark, source, corrected=corrected)).drop(*AUDIT_STAMPS)
+    runners = runners_by_day(Build.of(spark, source, corrected=corrected))
+    return conform(runners, RUNNERS.layout, RUNNERS.name).drop(*AUDIT_STAMPS)
 
 
 def finisher_view(spark: SparkSession, source: Source, corrected: bool = False) -> DataFrame:

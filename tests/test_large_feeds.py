@@ -33,6 +33,7 @@ SMALL_TABLE_KEYS = {
     "distinct_workout_log": [],
     "win_probability_model": [],
     "runner_payouts": [],
+    "runner_view": [],
 }
 
 
