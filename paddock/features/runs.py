@@ -50,7 +50,7 @@ def with_result(runners: DataFrame, feeds: Feeds) -> DataFrame:
 
 def only_finishers(runners: DataFrame, feeds: Feeds) -> DataFrame:
     """The runners with an official finish of 1 or more, with their results."""
-    return runners.join(results(feeds).where("finish >= 1"), RUNNER)
+    return runners.join(shuffled(results(feeds).where("finish >= 1")), RUNNER)
 
 
 def finishers(feeds: Feeds) -> DataFrame:

@@ -34,6 +34,7 @@ SMALL_TABLE_KEYS = {
     "win_probability_model": [],
     "runner_payouts": [],
     "runner_view": [],
+    "scorecard_subtotals": [],
 }
 
 
