@@ -35,6 +35,7 @@ SMALL_TABLE_KEYS = {
     "runner_payouts": [],
     "runner_view": [],
     "scorecard_subtotals": [],
+    "workout_signal_returns": [],
 }
 
 
