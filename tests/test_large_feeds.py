@@ -19,6 +19,8 @@ from paddock.plans.marts import FINISHERS, RACES, WORKOUTS, Build, publish_names
 from paddock.plans.publishing import read_period
 from paddock.plans.races import write_races
 from paddock.plans.runners import runner_rows, runners_by_day, write_runners
+from paddock.plans.slices import DaySlices
+from paddock.plans.workouts import write_workouts
 from paddock.refresh.workouts import apply_entry_updates
 from paddock.session import small_frame
 from paddock.sources.schemas import AUDIT_STAMPS
@@ -200,3 +202,14 @@ def test_pending_entry_updates_are_worked_out_once(spark, messy_dir, written_pla
     apply_entry_updates(build)
     [fresh] = [plan for plan in written_plans if "chokyo_ashiiro_label#" in plan and "chokyo1_ashiiro#" in plan]
     assert "pending-entries" in fresh and "race_uma_chokyo_entry_updates" not in fresh
+
+
+def test_slices_grow_in_number_and_not_in_size(spark):
+    count = 100_000 * spark.sparkContext.defaultParallelism
+    runners = spark.range(count).selectExpr("concat('20240107', id) AS race_code_uma")
+    assert count / DaySlices.fitted_to(runners).count <= 50_000
+
+
+def test_the_workout_table_shuffles_its_slots_packed(spark, messy_dir, written_plans):
+    write_workouts(Build.of(spark, messy_dir))
+    assert shuffled_columns(*written_plans) == {"race_code_uma", "created", "modified", "_texts", "_slice"}
