@@ -38,6 +38,7 @@ SMALL_TABLE_KEYS = {
     "runner_view": [],
     "scorecard_subtotals": [],
     "workout_signal_returns": [],
+    "previous_start": [],
 }
 
 
