@@ -1,5 +1,7 @@
 """Horses in relation to each other: as opponents in races and as partners in workouts."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from paddock.operators.joins import lookup
 from paddock.session import materialize
 from paddock.sources.feeds import Feeds, Source
 
+# A field yields several pairs per runner, which Spark cannot know when it sizes the tasks that gather the fields.
+RUNNERS_PER_TASK = 100_000
+
 
 def race_fields(feeds: Feeds) -> DataFrame:
     """One row per race with its `field`: the identified finishers, as `horse` and `finish`, in id order.
@@ -20,9 +25,11 @@ def race_fields(feeds: Feeds) -> DataFrame:
     """
     listed = f"sort_array(collect_list(struct({HORSE} AS horse, finish)))"
     best_of_horse = "filter(field, (runner, place) -> NOT runner.horse <=> get(field, place - 1).horse)"
+    tasks = max(feeds.spark.sparkContext.defaultParallelism, ceil(feeds["runner_results"].count() / RUNNERS_PER_TASK))
     return (
         finishers(feeds)
         .where(F.isnotnull(HORSE))
+        .repartition(tasks, RACE)
         .groupBy(RACE)
         .agg(F.expr(listed).alias("field"))
         .withColumn("field", F.expr(best_of_horse))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from paddock.analytics.rivals import race_fields
 from paddock.exports.delivery import export_changes
 from paddock.exports.specs import RACE_EXPORT
 from paddock.jobs import all_jobs
@@ -23,6 +24,7 @@ from paddock.plans.slices import DaySlices
 from paddock.plans.workouts import write_workouts
 from paddock.refresh.workouts import apply_entry_updates
 from paddock.session import small_frame
+from paddock.sources.feeds import Feeds
 from paddock.sources.schemas import AUDIT_STAMPS
 from paddock.sources.tables import Table
 from paddock.streaming.refresh import Refresher
@@ -39,6 +41,7 @@ SMALL_TABLE_KEYS = {
     "scorecard_subtotals": [],
     "workout_signal_returns": [],
     "previous_start": [],
+    "head_to_head": [],
 }
 
 
@@ -214,3 +217,9 @@ def test_slices_grow_in_number_and_not_in_size(spark):
 def test_the_workout_table_shuffles_its_slots_packed(spark, messy_dir, written_plans):
     write_workouts(Build.of(spark, messy_dir))
     assert shuffled_columns(*written_plans) == {"race_code_uma", "created", "modified", "_texts", "_slice"}
+
+
+def test_fields_are_gathered_by_more_tasks_as_the_runners_grow(spark, messy_dir, monkeypatch):
+    feeds = Feeds(spark, messy_dir)
+    monkeypatch.setattr("paddock.analytics.rivals.RUNNERS_PER_TASK", feeds["runner_results"].count() // 40)
+    assert race_fields(feeds).rdd.getNumPartitions() >= 40
