@@ -42,6 +42,7 @@ SMALL_TABLE_KEYS = {
     "workout_signal_returns": [],
     "previous_start": [],
     "head_to_head": [],
+    "horse_strength_ratings": ["ketto_toroku_bango"],
 }
 
 
