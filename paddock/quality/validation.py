@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.keys import HORSE, ODDS_RUNNER, RACE, RACE_WIDTH, RUNNER
-from paddock.operators.joins import lookup
+from paddock.operators.joins import lookup, shuffled
 from paddock.operators.merge import stack
 from paddock.quality import rules
 from paddock.session import materialize, side_by_side, work_folder
@@ -43,7 +43,7 @@ def _bad_values(feeds: Feeds) -> DataFrame:
     for feed, rule, link, parent in LINK_RULES:
         values = feeds[feed].selectExpr(f"{link} AS value").dropna().distinct()
         known = feeds[parent].selectExpr(f"{key_of(parent)} AS value")
-        found.append((feed, rule, values.join(known, "value", "left_anti")))
+        found.append((feed, rule, values.join(shuffled(known), "value", "left_anti")))
     for feed, rule, key in UNIQUE_RULES:
         found.append((feed, rule, feeds[feed].groupBy(F.col(key).alias("value")).count().where("count > 1")))
     return stack(values.selectExpr(f"'{feed}' AS feed", f"'{rule}' AS rule", "value") for feed, rule, values in found)
