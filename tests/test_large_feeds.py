@@ -44,6 +44,7 @@ SMALL_TABLE_KEYS = {
     "head_to_head": [],
     "horse_strength_ratings": ["ketto_toroku_bango"],
     "validate_source_feeds": ["value", "race_code", "race_code_uma", "race_uma_code", "ketto_toroku_bango"],
+    "condition_change_returns": [],
 }
 
 
