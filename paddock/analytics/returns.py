@@ -14,6 +14,7 @@ from paddock.features.workouts import Workout, with_main_workout
 from paddock.functions import codes
 from paddock.functions.keys import HORSE, RACE, RUNNER
 from paddock.functions.labels import decode, first_match, named
+from paddock.operators.joins import shuffled
 from paddock.sources.feeds import Feeds, Source
 
 NOT_APPLICABLE = "-"
@@ -79,7 +80,7 @@ def partner_outcome_returns(spark: SparkSession, source: Source) -> DataFrame:
     partner_class = _or_not_applicable(F.col("chokyo_awase_uma_kaku_kubun"))
     return (
         finishers(feeds)
-        .join(partner.partner_races(feeds), RUNNER, "left")
+        .join(shuffled(partner.partner_races(feeds)), RUNNER, "left")
         .transform(with_matched_payouts, feeds)
         .groupBy(partner.outcome().alias("outcome"), partner_class.alias("partner_class"))
         .agg(*record_and_returns())

@@ -45,6 +45,7 @@ SMALL_TABLE_KEYS = {
     "horse_strength_ratings": ["ketto_toroku_bango"],
     "validate_source_feeds": ["value", "race_code", "race_code_uma", "race_uma_code", "ketto_toroku_bango"],
     "condition_change_returns": [],
+    "partner_outcome_returns": [],
 }
 
 
