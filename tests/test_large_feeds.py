@@ -46,6 +46,7 @@ SMALL_TABLE_KEYS = {
     "validate_source_feeds": ["value", "race_code", "race_code_uma", "race_uma_code", "ketto_toroku_bango"],
     "condition_change_returns": [],
     "partner_outcome_returns": [],
+    "horse_form_to_date": [],
 }
 
 
