@@ -47,6 +47,7 @@ SMALL_TABLE_KEYS = {
     "condition_change_returns": [],
     "partner_outcome_returns": [],
     "horse_form_to_date": [],
+    "jockey_leaderboard": [],
 }
 
 
