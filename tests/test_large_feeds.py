@@ -48,6 +48,7 @@ SMALL_TABLE_KEYS = {
     "partner_outcome_returns": [],
     "horse_form_to_date": [],
     "jockey_leaderboard": [],
+    "speed_figures": ["keibajo_code"],
 }
 
 
