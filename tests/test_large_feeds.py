@@ -49,6 +49,7 @@ SMALL_TABLE_KEYS = {
     "horse_form_to_date": [],
     "jockey_leaderboard": [],
     "speed_figures": ["keibajo_code"],
+    "track_variants": ["surface", "race_day"],
 }
 
 
