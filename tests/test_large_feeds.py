@@ -50,6 +50,7 @@ SMALL_TABLE_KEYS = {
     "jockey_leaderboard": [],
     "speed_figures": ["keibajo_code"],
     "track_variants": ["surface", "race_day"],
+    "finish_time_model": [],
 }
 
 
