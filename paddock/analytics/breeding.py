@@ -12,6 +12,7 @@ from paddock.features.runs import finishers, record, with_card, with_race_result
 from paddock.functions.keys import HORSE
 from paddock.functions.labels import named
 from paddock.functions.parsing import is_filled
+from paddock.operators.joins import shuffled
 from paddock.operators.merge import first_per_key
 from paddock.sources.feeds import Feeds, Source
 
@@ -33,7 +34,7 @@ def _bloodlines(feeds: Feeds) -> DataFrame:
 def _offspring_records(runs: DataFrame, feeds: Feeds, ancestors: list[str], conditions: list[str]) -> DataFrame:
     per_horse = runs.groupBy(HORSE, *conditions).agg(*named(record()))
     return (
-        per_horse.join(_bloodlines(feeds).dropna(subset=ancestors), HORSE)
+        per_horse.join(shuffled(_bloodlines(feeds).dropna(subset=ancestors)), HORSE)
         .groupBy(*ancestors, *conditions)
         .agg(F.count("*").alias("horses"), *(F.sum(name).alias(name) for name in record()))
     )

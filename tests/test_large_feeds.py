@@ -51,6 +51,7 @@ SMALL_TABLE_KEYS = {
     "speed_figures": ["keibajo_code"],
     "track_variants": ["surface", "race_day"],
     "finish_time_model": [],
+    "sire_aptitude": ["sire_id"],
 }
 
 
