@@ -52,6 +52,7 @@ SMALL_TABLE_KEYS = {
     "track_variants": ["surface", "race_day"],
     "finish_time_model": [],
     "sire_aptitude": ["sire_id"],
+    "course_record_progression": [],
 }
 
 
