@@ -94,7 +94,7 @@ def test_packed_texts_come_back_unchanged(spark):
 def test_finishers_from_the_feeds_meet_many_races_without_shuffling_the_wide_row(spark, messy_dir):
     rows = finishers_by_day(Build.of(spark, messy_dir), broadcast_limit=0).drop(*AUDIT_STAMPS)
     plan = executed_plan(rows, "formatted")
-    assert "banushimei" not in shuffled_columns(plan) and "hashpartitioning(_slice" not in plan
+    assert "kishu_code" not in shuffled_columns(plan) and "hashpartitioning(_slice" not in plan
     assert_matches_sql(rows, messy_dir, "plans/finisher_table")
 
 
@@ -208,7 +208,7 @@ def test_swapping_many_keys_shuffles_stored_rows_only_on_a_crowded_day(spark, da
 def test_the_runner_table_shuffles_its_short_texts_packed(spark, messy_dir):
     columns = shuffled_columns(executed_plan(runners_by_day(Build.of(spark, messy_dir)), "formatted"))
     assert "race_code_uma" in columns
-    assert not columns & {"banushimei", "chokyo1_course", "soha_time", "shirushi_shirushi_label"}
+    assert not columns & {"kishu_code", "chokyo1_course", "soha_time", "shirushi_shirushi_label"}
 
 
 def test_pending_entry_updates_are_worked_out_once(spark, messy_dir, written_plans):
