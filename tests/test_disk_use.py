@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from paddock.plans import publishing
-from paddock.plans.marts import RUNNERS, Build, publish_names
+from paddock.plans.marts import RACES, RUNNERS, Build, publish_names
 from paddock.plans.races import write_races
+from paddock.plans.rebuild import RebuildFailed
 from paddock.plans.runners import write_runners
 from paddock.sources.schemas import AUDIT_STAMPS
 from paddock.sources.tables import Table
 from tests.comparison import assert_matches_sql
-from tests.made_up import card, entry, race_key, runner_key
+from tests.made_up import card, entry, race_key, runner_key, update
 from tests.plans import executed_plan
 
 
@@ -68,3 +69,24 @@ def test_days_are_stored_with_zstandard(spark, feeds_in, tmp_path):
     write_races(Build.of(spark, feeds_in(race_cards=[card(race_key())]), str(tmp_path / "marts")))
     [file] = tmp_path.glob("marts/race/*/day=*/*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.parametrize("target, tidy, copies", [(None, None, 1), (None, False, 2), ("given", None, 2)])
+def test_the_drill_merges_once_and_tidies_its_own_folder(spark, feeds_in, scratch, monkeypatch, target, tidy, copies):
+    plans = []
+
+    def rebuild_races(build: Build) -> None:
+        plans.append(executed_plan(build.feeds["race_entries"]))
+        try:
+            write_races(build)
+        except Exception as error:
+            raise RebuildFailed({RACES.name: error}, []) from error
+
+    monkeypatch.setattr(publishing, "rebuild", rebuild_races)
+    monkeypatch.setattr(publishing, "MARTS", [RACES])
+    added = update(1, "2024-07-01T00:00", card(race_key("20240108")))
+    source = feeds_in(race_cards=[card(race_key())], card_updates=[added])
+    seen = publishing.publish_marts(spark, source, target and str(scratch / target), tidy=tidy)
+    assert sorted(seen.select("run", "row_count").collect()) == [(1, 1), (2, 2), (3, 2)]
+    assert len({file.parents[1] for file in scratch.glob("*/race/*/day=*/*.parquet")}) == copies
+    assert not any("Join" in plan for plan in plans) and not list(scratch.glob("merged-feed-*"))
