@@ -8,7 +8,7 @@ from paddock.features.workouts import Workout, with_main_workout
 from paddock.functions.keys import HORSE, MEETING_WIDTH, RACE, RUNNER, TRAINER, key_prefix
 from paddock.functions.labels import Columns, named
 from paddock.operators.history import asof_join, daily_history, earlier
-from paddock.operators.joins import lookup, shuffled
+from paddock.operators.joins import in_bounded_tasks, lookup, shuffled
 from paddock.operators.sequences import with_previous, with_running_total
 from paddock.session import materialize
 from paddock.sources.feeds import Feeds, Source
@@ -86,7 +86,9 @@ def horse_careers(feeds: Feeds) -> DataFrame:
     Each run is a spell. Spells are joined per meeting and then per day, so the key format bounds every list
     that is gathered, even for a horse id that many runners share.
     """
-    spells = _with_finish(entries(feeds).dropna(subset=[HORSE, "race_day"]), feeds).selectExpr(
+    count = feeds["race_entries"].count()
+    runners = in_bounded_tasks(entries(feeds).dropna(subset=[HORSE, "race_day"]), count, RUNNER)
+    spells = _with_finish(runners, feeds).selectExpr(
         HORSE,
         "race_day",
         f"{RUNNER} AS until",
@@ -97,7 +99,7 @@ def horse_careers(feeds: Feeds) -> DataFrame:
         "array(CAST(finish AS STRING)) AS recent",
     )
     meetings = spells.groupBy(HORSE, "race_day", key_prefix(MEETING_WIDTH, "until")).agg(*named(_joined_spells()))
-    return daily_history(meetings, [HORSE], "race_day", _joined_spells(), _career_before)
+    return daily_history(meetings, [HORSE], "race_day", _joined_spells(), _career_before, count)
 
 
 def horse_form_to_date(spark: SparkSession, source: Source) -> DataFrame:

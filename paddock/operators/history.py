@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paddock.functions.labels import Columns, named
-from paddock.operators.joins import lookup, shuffled
+from paddock.operators.joins import in_bounded_tasks, lookup, shuffled
 from paddock.operators.merge import stack
 
 
@@ -25,13 +25,15 @@ def daily_history(
     day: str,
     per_day: Columns,
     over_days: Callable[[WindowSpec], Columns],
+    event_count: int = 0,
 ) -> DataFrame:
     """One row per key and day of `events`, ready for `lookup`. Events lacking either are ignored.
 
     `per_day` aggregates the events of one key and day. `over_days` gets the window over the key's days
-    and derives the result columns from those aggregates.
+    and derives the result columns from those aggregates. An `event_count`, if known, bounds the rows of its tasks.
     """
     days = events.dropna(subset=[*keys, day]).groupBy(*keys, day).agg(*named(per_day))
+    days = in_bounded_tasks(days, event_count, *keys)
     return shuffled(days.select(*keys, day, *named(over_days(Window.partitionBy(*keys).orderBy(day)))))
 
 

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 # A million narrow rows make a hash table of some tens of megabytes.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# This many narrow rows sort in some tens of megabytes.
+ROWS_PER_TASK = 200_000
+
 
 def shuffled(table: DataFrame) -> DataFrame:
     """Mark a table that grows with the feeds, so that neither side of its next join is broadcast.
@@ -18,6 +22,16 @@ def shuffled(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def in_bounded_tasks(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Deal out at most `row_count` rows for a join or window on `keys`, so that more rows give more tasks.
+
+    Spark sizes tasks by compressed bytes, however many sorted copies of their rows they then hold. It does not split
+    the tasks made here, so no key may be hot. Rows that the cores can take at once are left to Spark.
+    """
+    tasks = ceil(row_count / ROWS_PER_TASK)
+    return rows.repartition(tasks, *keys) if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add to `rows` the columns of `table`, which has one row per key. Null keys match each other.
 
