@@ -8,6 +8,7 @@ from paddock.features.runs import entries, only_finishers, record
 from paddock.features.workouts import Workout, with_main_workout
 from paddock.functions.keys import HORSE, RUNNER, TRAINER
 from paddock.functions.labels import named
+from paddock.operators.joins import in_bounded_tasks
 from paddock.plans import scorecard
 from paddock.session import materialize
 from paddock.sources.feeds import Feeds, Source
@@ -77,6 +78,7 @@ def jockey_leaderboard(spark: SparkSession, source: Source, positions: int = LEA
         with_main_workout(entries(feeds))
         .dropna(subset=["race_day", "kishu_code"])
         .withColumn("rode_workout", Workout().ridden_by_jockey())
+        .transform(in_bounded_tasks, feeds["race_entries"].count(), RUNNER)
         .transform(only_finishers, feeds)
         .groupBy(F.year("race_day").cast("long").alias("year"), "kishu_code")
         .agg(

@@ -30,3 +30,9 @@ def test_careers_are_worked_out_in_bounded_tasks(spark, messy_dir, tasks):
     rows = all_jobs()["horse_form_to_date"](spark, messy_dir)
     assert keys_dealt_out(rows, tasks) == {"race_code_uma", "ketto_toroku_bango"}
     assert_matches_sql(rows, messy_dir, "analytics/horse_form_to_date")
+
+
+def test_rides_are_counted_in_bounded_tasks(spark, messy_dir, tasks):
+    rows = all_jobs()["jockey_leaderboard"](spark, messy_dir)
+    assert keys_dealt_out(rows, tasks) == {"race_code_uma"}
+    assert_matches_sql(rows, messy_dir, "analytics/jockey_leaderboard")
