@@ -11,7 +11,7 @@ from paddock.functions import codes
 from paddock.functions.keys import HORSE, RACE, RUNNER, race_of
 from paddock.functions.labels import Columns, decode
 from paddock.functions.parsing import date, integer, race_time_tenths, wall_time
-from paddock.operators.joins import lookup, shuffled
+from paddock.operators.joins import in_bounded_tasks, lookup, shuffled
 from paddock.sources.feeds import Feeds
 
 
@@ -82,7 +82,9 @@ def with_pedigree(runners: DataFrame, feeds: Feeds) -> DataFrame:
 
 def timed_runs(feeds: Feeds) -> DataFrame:
     """The finishers that have a time, a surface and a distance."""
-    runs = finishers(feeds).transform(with_card, feeds).transform(with_race_result, feeds)
+    count = feeds["race_entries"].count()
+    runs = only_finishers(in_bounded_tasks(entries(feeds), count, RUNNER), feeds)
+    runs = in_bounded_tasks(runs, count, RACE).transform(with_card, feeds).transform(with_race_result, feeds)
     return runs.where("time_tenths IS NOT NULL AND surface IS NOT NULL AND distance IS NOT NULL")
 
 

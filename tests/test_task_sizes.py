@@ -36,3 +36,9 @@ def test_rides_are_counted_in_bounded_tasks(spark, messy_dir, tasks):
     rows = all_jobs()["jockey_leaderboard"](spark, messy_dir)
     assert keys_dealt_out(rows, tasks) == {"race_code_uma"}
     assert_matches_sql(rows, messy_dir, "analytics/jockey_leaderboard")
+
+
+def test_timed_runs_meet_their_results_and_races_in_bounded_tasks(spark, messy_dir, tasks):
+    rows = all_jobs()["course_record_progression"](spark, messy_dir)
+    assert keys_dealt_out(rows, tasks) == {"race_code_uma", "race_code"}
+    assert_matches_sql(rows, messy_dir, "analytics/course_record_progression")
